@@ -19,7 +19,7 @@ the header bytes are decoded as UTF-8.  All work stays in JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END_MARK = "end_header"
@@ -71,36 +71,101 @@ def header_status(content: Column) -> Column:
     )
 
 
-def header_map(content: Column) -> Column:
-    """Header of a readable scan as ``map<string,string>``; NULL when not readable."""
+def _entries(content: Column) -> Column:
+    """Header lines as ``array<struct<key, value>>`` in file order."""
     n = header_length(content)
     text = F.substring(content, F.lit(1), n).cast("string")
     lines = _header_lines(text, F.length(text))
-    entries = F.transform(
+    return F.transform(
         lines,
         lambda line: F.struct(
             F.substring_index(line, "=", 1).alias("key"),
             F.try_element_at(F.split(line, "=", -1), F.lit(2)).alias("value"),
         ),
     )
-    seeded = F.concat(
-        F.array(
-            F.struct(F.lit("row").alias("key"), F.lit("0").alias("value")),
-            F.struct(F.lit("column").alias("key"), F.lit("0").alias("value")),
-        ),
+
+
+def header_lookup(content: Column, key: str) -> Column:
+    """Value of the last ``key`` line of a readable header; NULL when absent or unreadable.
+
+    Cheaper than building the whole map when a job needs a few keys.
+    """
+    hits = F.filter(_entries(content), lambda e: e["key"] == F.lit(key))
+    return F.when(header_status(content) == "ok", F.try_element_at(hits, F.lit(-1))["value"])
+
+
+def header_map(content: Column) -> Column:
+    """Header of a readable scan as ``map<string,string>``; NULL when not readable."""
+    entries = _entries(content)
+    seed = F.create_map(F.lit("row"), F.lit("0"), F.lit("column"), F.lit("0"))
+    # fold the entries into a map: each entry replaces any earlier value of its key
+    folded = F.aggregate(
         entries,
-    )
-    # keep an entry only when no later entry has its key: the last one wins
-    last_wins = F.filter(
-        seeded,
-        lambda e, k: ~F.exists(
-            F.slice(seeded, k + 2, F.greatest(F.size(seeded) - k - 1, F.lit(0))),
-            lambda later: later["key"] == e["key"],
+        seed,
+        lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, _v: k != e["key"]),
+            F.create_map(e["key"], e["value"]),
         ),
     )
-    return F.when(header_status(content) == "ok", F.map_from_entries(last_wins))
+    return F.when(header_status(content) == "ok", folded)
 
 
 def header_value(header: Column, key: str) -> Column:
     """Value of ``key``; ``''`` when the key is absent (as the frame table stores it)."""
     return F.coalesce(header.getItem(key), F.lit(""))
+
+
+def with_header_fields(df: DataFrame, content: str = "content", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``header_status`` and one column per requested key (``hdr_<key>``).
+
+    The same rules as :func:`header_status` and :func:`header_lookup`, staged
+    in successive projections so the end-mark search and the line split run
+    once per row however many keys are read.
+    """
+    c = F.col(content)
+    pos = F.coalesce(F.instr(F.decode(c, "ISO-8859-1"), END_MARK), F.lit(0))
+    staged = df.withColumn("_pos", pos)
+    before = F.substring(c, F.lit(1), F.col("_pos") - 1)
+    tail_len = F.length(F.substring_index(F.decode(before, "ISO-8859-1"), "\n", -1))
+    staged = staged.withColumn(
+        "_hdr", F.when(F.col("_pos") > 0, F.substring(c, F.lit(1), F.col("_pos") - 1 - tail_len))
+    )
+    # header bytes without their final LF, split into lines (ISO-8859-1 keeps bytes)
+    body = F.substring(F.col("_hdr"), F.lit(1), F.length(F.col("_hdr")) - 1)
+    staged = staged.withColumn(
+        "_lines",
+        F.when(F.length(F.col("_hdr")) > 0, F.split(F.decode(body, "ISO-8859-1"), "\n", -1))
+        .otherwise(F.array().cast("array<string>")),
+    )
+    status = (
+        F.when(c.isNull() | (F.length(c) == 0) | (F.col("_pos") == 0), F.lit("unreadable"))
+        .when(~F.forall(F.col("_lines"), lambda line: F.instr(line, "=") > 0), F.lit("unreadable"))
+        .when(~F.is_valid_utf8(F.col("_hdr").cast("string")), F.lit("bad_text"))
+        .otherwise(F.lit("ok"))
+    )
+    staged = staged.withColumn("header_status", status)
+    text_lines = F.split(F.substring(F.col("_hdr").cast("string"), F.lit(1),
+                                     F.length(F.col("_hdr").cast("string")) - 1), "\n", -1)
+    staged = staged.withColumn(
+        "_entries",
+        F.when(
+            (F.col("header_status") == "ok") & (F.length(F.col("_hdr")) > 0),
+            F.transform(
+                text_lines,
+                lambda line: F.struct(
+                    F.substring_index(line, "=", 1).alias("key"),
+                    F.try_element_at(F.split(line, "=", -1), F.lit(2)).alias("value"),
+                ),
+            ),
+        ),
+    )
+    def key_is(k):
+        return lambda e: e["key"] == F.lit(k)
+
+    for key in keys:
+        hits = F.filter(F.col("_entries"), key_is(key))
+        staged = staged.withColumn(
+            f"hdr_{key}",
+            F.when(F.col("header_status") == "ok", F.try_element_at(hits, F.lit(-1))["value"]),
+        )
+    return staged.drop("_pos", "_hdr", "_lines", "_entries")

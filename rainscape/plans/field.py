@@ -14,23 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainscape.operators.sizing import bounded_broadcast
 from rainscape.plans import ingest as I
 from rainscape.sources import tables as S
 
-# Most dimension rows that may be broadcast; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count runs on a ``limit(max_rows + 1)`` plan, so checking a large
-    table stops early.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass
 class Archive:
     """The raw tables of one archive folder and the cleaned tables derived from them.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rainscape.functions import headers as H
 from rainscape.functions import names as N
 from rainscape.operators import timeaxis as T
+from rainscape.operators.sizing import bounded_broadcast
 
 FRAME_COLUMNS = [
     "product", "time", "day", "file_id", "radar_availability", "radar_names",
@@ -33,34 +34,34 @@ PIXEL_COLUMNS = ["product", "time", "day", "i", "j", "precip", "mask"]
 
 def parse_members(scan_files: DataFrame) -> DataFrame:
     """Name and header fields of every member; the binary content is not kept."""
-    content = F.col("content")
     member = F.col("member")
-    header = H.header_map(content)
-    return scan_files.select(
-        "file_id", "archive", "member", "landed_at",
+    named = scan_files.select(
+        "file_id", "archive", "member", "landed_at", "content",
         N.scan_product(member).alias("product"),
         N.scan_time(member).alias("time"),
         N.scan_availability(member).alias("availability"),
         N.is_scan_member(member).alias("is_scan"),
-        N.is_well_named_scan(member).alias("name_ok"),
-        H.header_status(content).alias("header_status"),
-        header.alias("header"),
-    ).select(
-        "*",
-        H.header_value(F.col("header"), "radar").alias("radar_names"),
-        H.header_value(F.col("header"), "quality").alias("radar_quality"),
+    ).withColumn("name_ok", member.rlike(N.SCAN_NAME_PATTERN) & F.col("time").isNotNull())
+    parsed = H.with_header_fields(named, "content", ("radar", "quality"))
+    ok = F.col("header_status") == "ok"
+    return parsed.select(
+        "file_id", "archive", "member", "landed_at", "product", "time", "availability",
+        "is_scan", "name_ok", "header_status",
+        F.when(ok, F.coalesce(F.col("hdr_radar"), F.lit(""))).alias("radar_names"),
+        F.when(ok, F.coalesce(F.col("hdr_quality"), F.lit(""))).alias("radar_quality"),
     ).withColumn("letters", N.radar_letters(F.col("radar_names")))
 
 
 def latest_delivery(members: DataFrame) -> DataFrame:
     """Rows of the latest delivery of each archive (largest ``landed_at``).
 
-    The per-archive maximum is an aggregate over two narrow columns; Spark
-    broadcasts it when its measured size is under the broadcast threshold and
-    shuffles otherwise.
+    Apply it to the raw member table before parsing: the per-archive maximum
+    reads two narrow columns, it has one row per archive (product x day), and
+    it is broadcast behind a row-count check, so neither the binary content
+    nor the parsing is repeated or shuffled.
     """
     latest = members.groupBy("archive").agg(F.max("landed_at").alias("landed_at"))
-    return members.join(latest, ["archive", "landed_at"], "left_semi")
+    return members.join(bounded_broadcast(latest), ["archive", "landed_at"], "left_semi")
 
 
 def error_class(parsed: DataFrame) -> F.Column:
@@ -115,7 +116,7 @@ def frames_from_chosen(chosen: DataFrame) -> DataFrame:
 
 def chosen_scans(scan_files: DataFrame) -> DataFrame:
     """Chosen scans of the current deliveries (no gap rows)."""
-    parsed = latest_delivery(parse_members(scan_files))
+    parsed = parse_members(latest_delivery(scan_files))
     return choose_scans(readable_scans(parsed))
 
 
