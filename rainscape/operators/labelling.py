@@ -199,11 +199,13 @@ def dilate(
     pixels: DataFrame,
     keys: Sequence[str],
     footprint: Sequence[tuple[int, int]] = SQUARE_3X3,
+    value_col: str | None = None,
 ) -> DataFrame:
     """Binary dilation of each frame's pixels by a footprint of (di, dj) offsets.
 
     ``pixels`` holds ``keys, i, j, grid_rows, grid_cols``; output ``keys, i, j,
-    native`` (native: the pixel itself was in the input), clipped to the grid.
+    native`` (native: the pixel itself was in the input), clipped to the grid;
+    with ``value_col`` the native pixels keep that column (NULL elsewhere).
     The offsets are a literal array exploded per pixel — no join — and a
     grouped ``max`` merges the copies with map-side partial aggregation.
     """
@@ -213,18 +215,25 @@ def dilate(
     if (0, 0) not in footprint or rows != {-r for r in rows} or cols != {-c for c in cols}:
         raise ValueError("footprint must be symmetric around its centre (odd-sided)")
     offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in footprint])
+    value = F.col(value_col) if value_col else F.lit(None).cast("double")
     grown = (
-        pixels.select(*keys, "i", "j", "grid_rows", "grid_cols", F.explode(offsets).alias("_o"))
+        pixels.select(
+            *keys, "i", "j", "grid_rows", "grid_cols", value.alias("_v"), F.explode(offsets).alias("_o")
+        )
         .select(
             *keys,
             (F.col("i") + F.col("_o.di")).alias("i"),
             (F.col("j") + F.col("_o.dj")).alias("j"),
             "grid_rows", "grid_cols",
             ((F.col("_o.di") == 0) & (F.col("_o.dj") == 0)).alias("native"),
+            "_v",
         )
         .where(
             (F.col("i") >= 0) & (F.col("j") >= 0)
             & (F.col("i") < F.col("grid_rows")) & (F.col("j") < F.col("grid_cols"))
         )
     )
-    return grown.groupBy(*keys, "i", "j").agg(F.max("native").alias("native"))
+    out = grown.groupBy(*keys, "i", "j").agg(
+        F.max("native").alias("native"), F.max(F.when(F.col("native"), F.col("_v"))).alias("_v")
+    )
+    return out.withColumnRenamed("_v", value_col) if value_col else out.drop("_v")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rainscape.operators import areas as A
 from rainscape.operators import labelling as L
+from rainscape.operators import patches as P
 from rainscape.plans.field import Archive, open_archive
 
 FRAME = ["product", "time"]
@@ -30,8 +31,8 @@ def dilated_pixels(
     hi: float = INF,
     footprint: Sequence[tuple[int, int]] = L.SQUARE_3X3,
 ) -> DataFrame:
-    """Mask grown by the footprint: ``product, time, file_id, i, j, native``."""
-    return L.dilate(native_mask(archive, lo, hi), ["file_id", "product", "time"], footprint)
+    """Mask grown by the footprint: ``product, time, file_id, i, j, native, value``."""
+    return L.dilate(native_mask(archive, lo, hi), ["file_id", "product", "time"], footprint, "value")
 
 
 def area_pixels(
@@ -40,27 +41,29 @@ def area_pixels(
     hi: float = INF,
     footprint: Sequence[tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Native mask pixels with the id of their area: ``product, time, file_id, i, j, area_id``.
+    """Native mask pixels with the id of their area: ``product, time, file_id, i, j, value, area_id``.
 
     With a footprint the areas are found on the dilated mask (areas closer
     than the footprint merge) and then only native pixels are kept; the id is
     the smallest raster index over the connected dilated pixels.
     """
     if footprint is None:
-        pixels = native_mask(archive, lo, hi).select("file_id", "i", "j", "product", "time", "grid_cols")
+        pixels = native_mask(archive, lo, hi).select(
+            "file_id", "i", "j", "product", "time", "grid_cols", "value"
+        )
         native_only = None
     else:
         grown = dilated_pixels(archive, lo, hi, footprint)
         pixels = grown.join(archive.grids.select("product", "grid_cols"), "product").select(
-            "file_id", "i", "j", "product", "time", "grid_cols", "native"
+            "file_id", "i", "j", "product", "time", "grid_cols", "native", "value"
         )
         native_only = True
-    carry = ["product", "time", "grid_cols"] + (["native"] if native_only else [])
+    carry = ["product", "time", "grid_cols", "value"] + (["native"] if native_only else [])
     labelled = L.label_pixels(pixels, ["file_id"], carry)
     if native_only:
         labelled = labelled.where(F.col("native"))
     return labelled.select(
-        "product", "time", "file_id", "i", "j",
+        "product", "time", "file_id", "i", "j", "value",
         (F.col("root_i").cast("bigint") * F.col("grid_cols") + F.col("root_j")).alias("area_id"),
     )
 
@@ -76,7 +79,7 @@ def label_areas(
     """Label table and area table of every frame.
 
     Returns ``(labels, objects)``: labels = ``product, time, file_id, i, j,
-    area_id, label, area`` (one row per native pixel of a kept area), objects =
+    value, area_id, label, area`` (one row per native pixel of a kept area), objects =
     ``product, time, file_id, area_id, area, label``.
     """
     pix = area_pixels(archive, lo, hi, footprint)
@@ -147,8 +150,6 @@ def dense_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Half-open bounding box, bounds and sizes of every labelled area."""
-    from rainscape.operators import patches as P
-
     labels, _ = label_areas(open_archive(spark, folder))
     return P.boxes(labels).select(
         *FRAME, "area_id", "label", "area", "r0", "r1", "c0", "c1", "r_last", "c_last", "height", "width"
