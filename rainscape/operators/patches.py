@@ -141,21 +141,26 @@ def tile_centres(
     tile_key = [*FRAME, "label", "tile_seq", "r0", "r1", "c0", "c1"]
     rel = (F.col("i") - F.col("r0")) * (F.col("c1") - F.col("c0")) + (F.col("j") - F.col("c0"))
     tp = tp.withColumn("rel", rel)
-    valued = F.col("value").isNotNull()
     agg = [
         F.count(F.lit(1)).alias("n_lab"),
         F.count("value").alias("n_valued"),
         F.sum(F.col("i") - F.col("r0")).alias("sum_di"),
         F.sum(F.col("j") - F.col("c0")).alias("sum_dj"),
-        F.max(F.when(valued, F.struct(F.col("value").alias("v"), (-F.col("rel")).alias("neg_rel")))).alias("hi"),
-        F.min(F.when(valued, F.struct(F.col("value").alias("v"), F.col("rel").alias("rel")))).alias("lo"),
     ]
     if centered_on in ("max", "min"):
-        # first tile position not held by the label: positions are sorted, the
-        # first k with rel_k != k is the gap (window bounded by one tile)
-        w = Window.partitionBy(*tile_key).orderBy("rel")
-        tp = tp.withColumn("_k", F.row_number().over(w) - 1)
-        agg.append(F.min(F.when(F.col("rel") != F.col("_k"), F.col("_k"))).alias("_gap"))
+        # the tile's best label value, then the first position holding it; and
+        # the first tile position not held by the label: positions are sorted,
+        # so the first k with rel_k != k is the gap.  Both windows share the
+        # tile partitioning and are bounded by one tile.
+        whole = Window.partitionBy(*tile_key)
+        ordered = whole.orderBy("rel")
+        best = F.max("value") if centered_on == "max" else F.min("value")
+        tp = tp.withColumn("_best", best.over(whole)).withColumn("_k", F.row_number().over(ordered) - 1)
+        agg += [
+            F.max("_best").alias("best_v"),
+            F.min(F.when(F.col("value") == F.col("_best"), F.col("rel"))).alias("best_rel"),
+            F.min(F.when(F.col("rel") != F.col("_k"), F.col("_k"))).alias("_gap"),
+        ]
     t = tp.groupBy(*tile_key).agg(*agg).where(F.col("n_valued") > 0)
     width = F.col("c1") - F.col("c0")
     size = (F.col("r1") - F.col("r0")) * width
@@ -167,12 +172,8 @@ def tile_centres(
         outside = F.col("n_lab") < size
         first_out = F.coalesce(F.col("_gap"), F.col("n_lab"))
         mv = F.lit(float(mask_value))
-        if centered_on == "max":
-            best_v, best_pos = F.col("hi.v"), -F.col("hi.neg_rel")
-            out_wins = outside & (mv > best_v)
-        else:
-            best_v, best_pos = F.col("lo.v"), F.col("lo.rel")
-            out_wins = outside & (mv < best_v)
+        best_v, best_pos = F.col("best_v"), F.col("best_rel")
+        out_wins = outside & ((mv > best_v) if centered_on == "max" else (mv < best_v))
         tie = outside & (mv == best_v)
         pos = (
             F.when(out_wins, first_out)

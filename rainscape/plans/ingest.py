@@ -138,16 +138,23 @@ def frame_cells(frames: DataFrame, rain_cells: DataFrame) -> DataFrame:
     chosen = frames.where(~F.col("filled")).select("product", "time", "day", "file_id")
     cells = rain_cells.select("file_id", "i", "j", "precip", "mask")
     joined = cells.join(chosen, "file_id")
-    best = F.max(F.struct("mask", "precip")).alias("_v")
-    return (
+    # mask is 0 or 1: the value kept is the largest precip among the rows with
+    # the largest mask.  Fixed-width buffers keep this a hash aggregate.
+    precip = F.col("precip")
+    top = (
         joined.groupBy("file_id", "i", "j", "product", "time", "day")
-        .agg(best)
-        .select(
-            "product", "time", "day", "file_id", "i", "j",
-            F.nanvl(F.col("_v.precip"), F.lit(None).cast("double")).alias("precip"),
-            F.col("_v.mask").cast("tinyint").alias("mask"),
+        .agg(
+            F.max("mask").alias("mask"),
+            F.max(F.when(F.col("mask") == 1, precip)).alias("_p1"),
+            F.max(F.when(F.col("mask") != 1, precip)).alias("_p0"),
         )
     )
+    best = F.when(F.col("mask") == 1, F.col("_p1")).otherwise(F.col("_p0"))
+    return top.select(
+        "product", "time", "day", "file_id", "i", "j",
+        F.nanvl(best, F.lit(None).cast("double")).alias("precip"),
+        F.col("mask").cast("tinyint").alias("mask"),
+    )
 
 
 def build_pixels(frames: DataFrame, rain_cells: DataFrame) -> DataFrame:
