@@ -16,7 +16,7 @@ in one place:
 3. **components** — the alternating *large-star* / *small-star* algorithm
    (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC
    2014) over the run graph: each step is a ``groupBy(min)`` plus a join, the
-   edge set is checkpointed to the session's checkpoint folder every round,
+   edge set is written to the session's checkpoint folder every round,
    and one existence check per round tests whether every component has
    become a star around its smallest run.  The smallest run of a component
    starts at the component's smallest raster index, which gives ``area_id``.
@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainscape.session import checkpoint_dir
+from rainscape.session import scratch_path
 
 NODE_SHIFT = 20
 NODE_LOW = (1 << NODE_SHIFT) - 1
@@ -114,10 +114,9 @@ def run_edges(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataF
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
     low = edges.groupBy(*keys, "big").agg(F.min("small").alias("m")).withColumnRenamed("big", "small")
-    return (
-        edges.join(low, [*keys, "small"], "left")
-        .select(*keys, "big", F.coalesce(F.col("m"), F.col("small")).alias("small"))
-        .distinct()
+    # duplicates are left to the small-star step, which removes them
+    return edges.join(low, [*keys, "small"], "left").select(
+        *keys, "big", F.coalesce(F.col("m"), F.col("small")).alias("small")
     )
 
 
@@ -142,27 +141,31 @@ def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
     return fanout.unionByName(chained).limit(1).count() == 0
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    df = df.persist()
-    return df.checkpoint(eager=True)
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before it) and
+    gives the next round exact sizes for its join planning.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def component_roots(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
-    """Root (smallest run node) of every run: ``keys, node, root``."""
+    """Root (smallest run node) of every run: ``keys, node, root``.
+
+    Each round's edge set is written to the checkpoint folder and read back
+    before its star check: one job per round plus one existence check.
+    """
     keys = list(keys)
-    spark = runs.sparkSession
-    checkpoint_dir(spark)
-    edges = _checkpointed(run_edges(runs, keys, block))
-    previous = [edges]
-    for _ in range(MAX_ROUNDS):
-        if _is_star_forest(edges, keys):
-            break
-        edges = _checkpointed(_small_star(_large_star(edges, keys), keys))
-        previous.append(edges)
-    else:
-        raise RuntimeError("connected components did not converge")
-    for old in previous[:-1]:
-        old.unpersist()
+    edges = _written(run_edges(runs, keys, block), "cc-edges")
+    rounds = 0
+    while not _is_star_forest(edges, keys):
+        rounds += 1
+        if rounds > MAX_ROUNDS:
+            raise RuntimeError("connected components did not converge")
+        edges = _written(_small_star(_large_star(edges, keys), keys), "cc-edges")
     star = edges.select(*keys, F.col("big").alias("node"), F.col("small").alias("root"))
     return (
         runs.select(*keys, "node")
@@ -180,12 +183,11 @@ def label_pixels(
     on every output row).  Output: ``keys, i, j, carry..., root_i, root_j`` where
     (root_i, root_j) is the component's first pixel in raster order.
 
-    The pixel-run table is checkpointed first, so the input lineage runs once
-    however many rounds follow.
+    The pixel-run table is written to the checkpoint folder first, so the
+    input lineage runs once however many rounds follow.
     """
     keys = list(keys)
-    checkpoint_dir(pixels.sparkSession)
-    pr = _checkpointed(pixel_runs(pixels, keys, carry))
+    pr = _written(pixel_runs(pixels, keys, carry), "cc-pixel-runs")
     runs = runs_of(pr, keys)
     roots = component_roots(runs, keys, block)
     return pr.join(roots, [*keys, "node"]).select(
