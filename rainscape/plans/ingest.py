@@ -159,3 +159,173 @@ def frame_cells(frames: DataFrame, rain_cells: DataFrame) -> DataFrame:
 
 def build_pixels(frames: DataFrame, rain_cells: DataFrame) -> DataFrame:
     return frame_cells(frames, rain_cells).select(*PIXEL_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB dialect) of the frame and pixel build, over the raw tables
+# registered under their own names.  Tests compare the Spark jobs with them.
+# NaN is tested through its text form: DuckDB may fold ``isnan`` to false
+# from Parquet column statistics.  Header bytes are handled as upper-case hex so that every rule stays byte
+# exact: each byte becomes a ``<XX>`` token, lines split at ``<0A>``.
+# ---------------------------------------------------------------------------
+
+# Parsed members of the relation named ``{members}``: name fields, header
+# status and the radar keys.  Defines the CTE ``parsed``.
+PARSED_MEMBERS_SQL = r"""
+named AS (
+    SELECT file_id, archive, member, landed_at, content,
+           substr(member, 1, 3) AS product,
+           CASE WHEN length(member) >= 14 THEN substr(member, 13, 2) END AS availability,
+           suffix(member, '.801') AS is_scan,
+           regexp_full_match(member, '[A-Z]{3}[0-9]{9}[A-Z]{2}\.801') AS well_formed,
+           regexp_full_match(substr(member, 4, 9), '[0-9]{9}') AS digits_ok,
+           2000 + try_cast(substr(member, 4, 2) AS INTEGER) AS yr,
+           try_cast(substr(member, 6, 3) AS INTEGER) AS doy,
+           try_cast(substr(member, 9, 2) AS INTEGER) AS hh,
+           try_cast(substr(member, 11, 2) AS INTEGER) AS mi,
+           hex(content) AS hx
+    FROM {members}
+),
+timed AS (
+    SELECT *,
+           CASE WHEN digits_ok AND hh <= 23 AND mi <= 59 AND doy >= 1
+                 AND doy <= CASE WHEN (yr % 4 = 0 AND yr % 100 <> 0) OR yr % 400 = 0 THEN 366 ELSE 365 END
+                THEN make_timestamp(yr, 1, 1, 0, 0, 0) + to_days(doy - 1) + to_hours(hh) + to_minutes(mi)
+                     + CASE WHEN substr(member, 12, 1) IN ('2', '7') THEN INTERVAL 30 SECOND ELSE INTERVAL 0 SECOND END
+           END AS time,
+           content IS NOT NULL AND octet_length(content) > 0
+             AND regexp_matches(hx, '^(?:..)*?656E645F686561646572') AS has_mark,
+           regexp_extract(regexp_extract(hx, '^((?:..)*?)656E645F686561646572', 1), '^((?:..)*0A)', 1) AS hdr_hex
+    FROM named
+),
+split_lines AS (
+    SELECT *,
+           CASE WHEN hdr_hex = '' THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(left(hdr_hex, length(hdr_hex) - 2), '(..)', '<\1>', 'g'), '<0A>')
+           END AS hex_lines
+    FROM timed
+),
+statused AS (
+    SELECT *,
+           CASE WHEN NOT has_mark THEN 'unreadable'
+                WHEN len(list_filter(hex_lines, lambda l: NOT contains(l, '<3D>'))) > 0 THEN 'unreadable'
+                WHEN try(decode(unhex(hdr_hex))) IS NULL THEN 'bad_text'
+                ELSE 'ok' END AS header_status
+    FROM split_lines
+),
+texted AS (
+    SELECT *,
+           CASE WHEN header_status = 'ok' AND hdr_hex <> '' THEN
+                string_split(left(decode(unhex(hdr_hex)), length(decode(unhex(hdr_hex))) - 1), chr(10))
+           END AS text_lines
+    FROM statused
+),
+parsed AS (
+    SELECT file_id, archive, member, landed_at, product, time, availability, is_scan,
+           well_formed AND time IS NOT NULL AS name_ok, header_status,
+           CASE WHEN header_status = 'ok' THEN coalesce(split_part(list_last(
+                list_filter(text_lines, lambda l: split_part(l, '=', 1) = 'radar')), '=', 2), '') END AS radar_names,
+           CASE WHEN header_status = 'ok' THEN coalesce(split_part(list_last(
+                list_filter(text_lines, lambda l: split_part(l, '=', 1) = 'quality')), '=', 2), '') END AS radar_quality
+    FROM texted
+)"""
+
+# Rows of the latest delivery of each archive of the relation ``{source}``.
+# Defines ``current_members``.
+CURRENT_MEMBERS_SQL = r"""
+current_members AS (
+    SELECT s.* FROM {source} s
+    JOIN (SELECT archive, max(landed_at) AS last_landed FROM {source} GROUP BY archive) d
+      ON s.archive = d.archive AND s.landed_at = d.last_landed
+)"""
+
+# From ``parsed``: readable well-named scans (``readable``), the chosen scan of
+# every product and grid time (``chosen``) and the regular axis (``frames``).
+CHOSEN_FRAMES_SQL = r"""
+readable AS (
+    SELECT *, length(regexp_replace(radar_names, '[^a-zA-Z]', '', 'g')) AS letters
+    FROM parsed WHERE is_scan AND name_ok AND header_status = 'ok'
+),
+chosen AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY product, time ORDER BY letters DESC, member, file_id) AS rn
+        FROM readable WHERE epoch_ms(time) % 150000 = 0
+    ) WHERE rn = 1
+),
+axis AS (
+    SELECT product, unnest(generate_series(d::TIMESTAMP, d::TIMESTAMP + INTERVAL '23:57:30',
+                                           INTERVAL 150 SECOND)) AS time
+    FROM (SELECT DISTINCT product, CAST(time AS DATE) AS d FROM chosen)
+),
+frames AS (
+    SELECT a.product, a.time, CAST(a.time AS DATE) AS day, c.file_id,
+           c.availability AS radar_availability, c.radar_names, c.radar_quality,
+           c.file_id IS NULL AS filled
+    FROM axis a LEFT JOIN chosen c ON a.product = c.product AND a.time = c.time
+)"""
+
+# Frames of the current deliveries of ``{source}``: CTEs ending in ``frames``.
+FRAMES_OF_SOURCE_SQL = (
+    CURRENT_MEMBERS_SQL + "," + PARSED_MEMBERS_SQL.replace("{members}", "current_members")
+    + "," + CHOSEN_FRAMES_SQL
+)
+# Frames of the current deliveries of the whole member table.
+FRAMES_CTES_SQL = FRAMES_OF_SOURCE_SQL.replace("{source}", "scan_files")
+
+# Listed cells of every chosen scan, one row per scan and pixel.  Needs ``frames``.
+PIXELS_CTE_SQL = r"""
+pixels AS (
+    SELECT product, time, day, file_id, i, j,
+           CASE WHEN CAST(precip AS VARCHAR) ILIKE '%nan' THEN NULL ELSE precip END AS precip, mask
+    FROM (
+        SELECT f.product, f.time, f.day, c.file_id, c.i, c.j, c.precip, c.mask,
+               row_number() OVER (PARTITION BY c.file_id, c.i, c.j
+                                  ORDER BY c.mask DESC, c.precip DESC NULLS LAST) AS rn
+        FROM rain_cells c JOIN frames f ON c.file_id = f.file_id
+    ) WHERE rn = 1
+)"""
+
+# The frame table of the archive.
+ARCHIVE_FRAMES_SQL = "WITH " + FRAMES_CTES_SQL + """
+SELECT product, time, day, file_id, radar_availability, radar_names, radar_quality, filled
+FROM frames"""
+
+# The daily pixel table of the archive.
+ARCHIVE_PIXELS_SQL = "WITH " + FRAMES_CTES_SQL + "," + PIXELS_CTE_SQL + """
+SELECT product, time, day, i, j, precip, CAST(mask AS TINYINT) AS mask FROM pixels"""
+
+
+# Dense frame field: every non-gap frame and grid pixel of its product, with
+# value = listed precip (NULL for NaN) or 0.0 when unlisted.  Needs ``pixels``.
+FIELD_CTE_SQL = r"""
+grid AS (
+    SELECT product, CAST(i AS INTEGER) AS i, CAST(unnest(range(grid_cols)) AS INTEGER) AS j
+    FROM (SELECT product, grid_cols, unnest(range(grid_rows)) AS i FROM product_catalog)
+),
+field AS (
+    SELECT f.product, f.time, f.day, f.file_id, g.i, g.j,
+           CASE WHEN p.file_id IS NULL THEN 0.0 ELSE p.precip END AS value,
+           p.mask AS listed_mask
+    FROM frames f
+    JOIN grid g ON f.product = g.product
+    LEFT JOIN pixels p ON p.file_id = f.file_id AND p.i = g.i AND p.j = g.j
+    WHERE NOT f.filled
+)"""
+
+# Frames, pixels and the dense field, as one CTE list.
+FIELD_CTES_SQL = FRAMES_CTES_SQL + "," + PIXELS_CTE_SQL + "," + FIELD_CTE_SQL
+
+# Date coded ``yyddd`` in the five-character text ``{d}``; NULL when invalid.
+YYDDD_DATE_SQL = r"""(CASE WHEN regexp_full_match({d}, '[0-9]{5}')
+      AND try_cast(substr({d}, 3, 3) AS INTEGER) >= 1
+      AND try_cast(substr({d}, 3, 3) AS INTEGER) <= CASE
+          WHEN ((2000 + try_cast(substr({d}, 1, 2) AS INTEGER)) % 4 = 0
+                AND (2000 + try_cast(substr({d}, 1, 2) AS INTEGER)) % 100 <> 0)
+            OR (2000 + try_cast(substr({d}, 1, 2) AS INTEGER)) % 400 = 0 THEN 366 ELSE 365 END
+    THEN make_date(2000 + try_cast(substr({d}, 1, 2) AS INTEGER), 1, 1)
+         + (try_cast(substr({d}, 3, 3) AS INTEGER) - 1) END)"""
+
+# Date coded in an archive path's file name ``<product><yyddd>.zip``.
+ARCHIVE_DAY_SQL = YYDDD_DATE_SQL.replace(
+    "{d}", r"regexp_extract(regexp_extract(archive, '[^/]*$'), '^[A-Z]{3}([0-9]{5})\.zip$', 1)"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainscape.functions import names as N
 from rainscape.operators import timeaxis as T
+from rainscape.plans import ingest as I
 from rainscape.sources import tables as S
 
 # <yyyy>/<yyddd>/<product><yyddd>.zip, with the same five digits twice
@@ -86,3 +87,59 @@ def redeliveries(members: DataFrame) -> DataFrame:
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Archives delivered more than once and what the last delivery changed."""
     return redeliveries(S.scan_files(spark, folder).drop("content"))
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB) of the listing jobs, used by the tests.
+# ---------------------------------------------------------------------------
+
+ARCHIVE_LISTING_AUDIT_SQL = r"""
+WITH classified AS (
+    SELECT path, modified,
+           CASE WHEN regexp_full_match(path, '[0-9]{4}/[0-9]{5}/[A-Z]{3}[0-9]{5}\.zip')
+                 AND substr(path, 6, 5) = substr(path, 15, 5)
+                 AND try_cast(substr(path, 1, 4) AS INTEGER) = 2000 + try_cast(substr(path, 6, 2) AS INTEGER)
+                THEN 'archive'
+                WHEN suffix(path, '.zip.part') THEN 'partial'
+                ELSE 'other' END AS kind,
+           max(modified) OVER (PARTITION BY path) AS latest
+    FROM archive_files
+)
+SELECT path, modified, kind,
+       CASE WHEN kind = 'archive' THEN substr(path, 12, 3) END AS product,
+       CASE WHEN kind = 'archive' THEN """ + I.YYDDD_DATE_SQL.replace("{d}", "substr(path, 6, 5)") + r""" END AS day,
+       CASE WHEN kind = 'archive' THEN modified = latest END AS current
+FROM classified"""
+
+EXPECTED_ARCHIVE_GAPS_SQL = r"""
+WITH days AS (
+    SELECT product, CAST(unnest(generate_series(first_day::TIMESTAMP, last_day::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM product_catalog
+),
+expected AS (
+    SELECT product, day,
+           strftime(day, '%Y') || '/' || strftime(day, '%y') || lpad(CAST(dayofyear(day) AS VARCHAR), 3, '0')
+           || '/' || product || strftime(day, '%y') || lpad(CAST(dayofyear(day) AS VARCHAR), 3, '0') || '.zip' AS path
+    FROM days
+)
+SELECT product, day, path FROM expected
+WHERE path NOT IN (SELECT path FROM archive_files)"""
+
+REDELIVERY_REPORT_SQL = r"""
+WITH per_archive AS (
+    SELECT archive, count(DISTINCT landed_at) AS n_deliveries,
+           min(landed_at) AS first_landed, max(landed_at) AS last_landed
+    FROM scan_files GROUP BY archive HAVING count(DISTINCT landed_at) >= 2
+),
+scans AS (
+    SELECT s.archive, s.member, bool_or(s.landed_at = a.last_landed) AS in_last,
+           bool_or(s.landed_at <> a.last_landed) AS in_earlier
+    FROM scan_files s JOIN per_archive a ON s.archive = a.archive
+    WHERE suffix(s.member, '.801')
+    GROUP BY s.archive, s.member
+)
+SELECT a.archive, a.n_deliveries, a.first_landed, a.last_landed,
+       CAST(count(*) FILTER (WHERE s.in_last AND NOT s.in_earlier) AS BIGINT) AS members_added,
+       CAST(count(*) FILTER (WHERE s.in_earlier AND NOT s.in_last) AS BIGINT) AS members_dropped
+FROM per_archive a LEFT JOIN scans s ON a.archive = s.archive
+GROUP BY a.archive, a.n_deliveries, a.first_landed, a.last_landed"""

@@ -118,3 +118,77 @@ def scan_pixels(spark: SparkSession, folder: str) -> DataFrame:
     return cells.join(scans, "file_id").select(
         "file_id", "product", "time", "availability", "radar_names", "i", "j", "precip", "mask"
     ).distinct()
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB) of the scan-level jobs, used by the tests.
+# ---------------------------------------------------------------------------
+
+QUARANTINE_REPORT_SQL = "WITH " + I.CURRENT_MEMBERS_SQL.replace("{source}", "scan_files") + "," \
+    + I.PARSED_MEMBERS_SQL.replace("{members}", "current_members") + """,
+classified AS (
+    SELECT *, CASE WHEN NOT name_ok THEN 'bad_name'
+                   WHEN header_status <> 'ok' THEN header_status END AS error_class
+    FROM parsed WHERE is_scan
+)
+SELECT file_id, archive, member, """ + I.ARCHIVE_DAY_SQL + """ AS day, error_class
+FROM classified WHERE error_class IS NOT NULL"""
+
+SCAN_MEMBERS_SQL = "WITH " + I.CURRENT_MEMBERS_SQL.replace("{source}", "scan_files") + """
+SELECT file_id, archive, member,
+       try_cast(split_part(archive, '/', 1) AS INTEGER) AS year,
+       left(regexp_extract(archive, '[^/]*$'), length(regexp_extract(archive, '[^/]*$')) - 4) AS day_name
+FROM current_members
+WHERE suffix(archive, '.zip') AND suffix(member, '.801')
+  AND try_cast(split_part(archive, '/', 1) AS INTEGER) >= 2016"""
+
+SCAN_NAME_FIELDS_SQL = "WITH " + I.PARSED_MEMBERS_SQL.replace("{members}", "scan_files") + """
+SELECT file_id, product, time, availability FROM parsed WHERE is_scan"""
+
+SCAN_HEADER_MAP_SQL = "WITH " + I.PARSED_MEMBERS_SQL.replace("{members}", "scan_files") + """,
+entries AS (
+    SELECT file_id, header_status,
+           [{'key': 'row', 'value': '0'}, {'key': 'column', 'value': '0'}]
+           || list_transform(coalesce(text_lines, []::VARCHAR[]),
+                             lambda l: {'key': split_part(l, '=', 1), 'value': split_part(l, '=', 2)}) AS e
+    FROM texted WHERE is_scan
+)
+SELECT file_id,
+       CASE WHEN header_status = 'ok' THEN map_from_entries(list_filter(e, lambda x, k:
+            NOT list_contains(list_transform(list_slice(e, k + 1, len(e)), lambda y: y.key), x.key)))
+       END AS header
+FROM entries"""
+
+CONCAT_DAYS_SQL = "WITH " + I.PARSED_MEMBERS_SQL.replace("{members}", "scan_files") + """
+SELECT file_id, product, time, archive, """ + I.ARCHIVE_DAY_SQL + """ AS day
+FROM parsed WHERE is_scan AND time IS NOT NULL"""
+
+# Readable scans of the current deliveries at any time, best first per product and time.
+_RANKED_ANY_TIME_SQL = "WITH " + I.FRAMES_CTES_SQL + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY product, time ORDER BY letters DESC, member, file_id) AS r
+    FROM readable
+)"""
+
+DEDUP_TIMESTEPS_SQL = _RANKED_ANY_TIME_SQL + """
+SELECT product, time, file_id, member, CAST(letters AS INTEGER) AS letters FROM ranked WHERE r = 1"""
+
+REGULAR_TIME_AXIS_SQL = _RANKED_ANY_TIME_SQL + """,
+kept AS (SELECT product, time, file_id FROM ranked WHERE r = 1),
+span AS (SELECT product, CAST(min(time) AS DATE) AS d0, CAST(max(time) AS DATE) AS d1 FROM kept GROUP BY product),
+whole_axis AS (
+    SELECT product, unnest(generate_series(d0::TIMESTAMP, d1::TIMESTAMP + INTERVAL '23:57:30',
+                                           INTERVAL 150 SECOND)) AS time
+    FROM span
+)
+SELECT a.product, a.time, k.file_id,
+       CAST(CASE WHEN k.file_id IS NULL THEN 0 END AS TINYINT) AS mask,
+       k.file_id IS NULL AS filled
+FROM whole_axis a LEFT JOIN kept k ON a.product = k.product AND a.time = k.time"""
+
+SCAN_PIXELS_SQL = "WITH " + I.PARSED_MEMBERS_SQL.replace("{members}", "scan_files") + """
+SELECT DISTINCT p.file_id, p.product, p.time, p.availability, p.radar_names, c.i, c.j,
+       CASE WHEN CAST(c.precip AS VARCHAR) ILIKE '%nan' THEN NULL ELSE c.precip END AS precip,
+       c.mask
+FROM parsed p JOIN rain_cells c ON p.file_id = c.file_id
+WHERE p.is_scan AND p.name_ok AND p.header_status = 'ok'"""
