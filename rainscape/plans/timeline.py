@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainscape.functions import names as N
 from rainscape.operators import timeaxis as T
+from rainscape.plans import ingest as I
 from rainscape.plans.field import open_archive
 from rainscape.sources import tables as S
 
@@ -107,3 +108,55 @@ def radar_availability_summary(spark: SparkSession, folder: str) -> DataFrame:
     return frames.groupBy(
         "product", "day", "radar_availability", N.radar_letters(F.col("radar_names")).alias("n_radars")
     ).agg(F.count(F.lit(1)).alias("n_scans"))
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB) of the frame-table jobs, used by the tests.
+# ---------------------------------------------------------------------------
+
+OUTAGE_RUNS_SQL = "WITH " + I.FRAMES_CTES_SQL + """,
+gaps AS (
+    SELECT product, time,
+           epoch_ms(time) // 150000 - row_number() OVER (PARTITION BY product ORDER BY time) AS run
+    FROM frames WHERE filled
+)
+SELECT product, min(time) AS start, max(time) AS "end", CAST(count(*) AS BIGINT) AS n_steps
+FROM gaps GROUP BY product, run"""
+
+LATE_SCANS_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT f.product, f.day, CAST(count(*) AS BIGINT) AS n_scans,
+       CAST(count(*) FILTER (WHERE epoch_ms(s.landed_at) - epoch_ms(f.time) > 86400000) AS BIGINT) AS n_late,
+       max(epoch_ms(s.landed_at) - epoch_ms(f.time)) / 3600000.0 AS max_delay_hours
+FROM frames f JOIN scan_files s ON f.file_id = s.file_id
+WHERE NOT f.filled
+GROUP BY f.product, f.day"""
+
+MONTH_PERIODS_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT product, CAST(date_trunc('month', time) AS TIMESTAMP) AS period_start,
+       CAST(date_trunc('month', time) + INTERVAL 1 MONTH AS TIMESTAMP) AS period_end,
+       CAST(count(*) AS BIGINT) AS n_steps, CAST(count(*) FILTER (WHERE filled) AS BIGINT) AS n_filled
+FROM frames GROUP BY product, date_trunc('month', time)"""
+
+COMPLETE_DAY_SELECT_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT product, day, count(*) FILTER (WHERE filled) = 0 AND count(*) = 576 AS complete,
+       CAST(count(*) FILTER (WHERE filled) AS BIGINT) AS missing_steps
+FROM frames GROUP BY product, day"""
+
+TIME_BOUNDS_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT product, min(time) AS first_time, max(time) AS last_time, CAST(count(*) AS BIGINT) AS n_steps,
+       CAST(count(*) FILTER (WHERE filled) AS BIGINT) AS n_filled, CAST(count(DISTINCT day) AS BIGINT) AS n_days
+FROM frames GROUP BY product"""
+
+FIRST_FRAMES_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT product, time, file_id, filled, position FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY product ORDER BY time) - 1 AS INTEGER) AS position FROM frames
+) WHERE position < 4"""
+
+FRAME_COORD_STRINGS_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT product, time, radar_availability, radar_names, radar_quality FROM frames"""
+
+RADAR_AVAILABILITY_SUMMARY_SQL = "WITH " + I.FRAMES_CTES_SQL + """
+SELECT product, day, radar_availability,
+       CAST(length(regexp_replace(radar_names, '[^a-zA-Z]', '', 'g')) AS INTEGER) AS n_radars,
+       CAST(count(*) AS BIGINT) AS n_scans
+FROM frames WHERE NOT filled GROUP BY ALL"""

@@ -149,3 +149,46 @@ def pixel_major_store(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "pixel-major")
     write_pixel_major(monthly_series(open_archive(spark, folder)), path)
     return spark.read.parquet(path).select("product", "period", "i", "j", "series")
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB) of the store jobs' content, used by the tests.
+# ---------------------------------------------------------------------------
+
+TIME_MAJOR_STORE_SQL = "WITH " + I.FRAMES_CTES_SQL + "," + I.PIXELS_CTE_SQL + """,
+c AS (SELECT *, round_even(precip / 0.01, 0) AS raw FROM pixels)
+SELECT product, time, day, i, j,
+       CAST(CASE WHEN raw IS NULL OR raw < 0 OR raw > 65534 THEN 65535 ELSE raw END AS INTEGER) AS precip_code,
+       CAST(mask AS TINYINT) AS mask_code
+FROM c"""
+
+PIXEL_MAJOR_STORE_SQL = "WITH " + I.FRAMES_CTES_SQL + "," + I.PIXELS_CTE_SQL + """,
+grid AS (
+    SELECT product, CAST(i AS INTEGER) AS i, CAST(unnest(range(grid_cols)) AS INTEGER) AS j
+    FROM (SELECT product, grid_cols, unnest(range(grid_rows)) AS i FROM product_catalog)
+),
+steps AS (
+    SELECT g.product, g.i, g.j, f.time, CAST(date_trunc('month', f.time) AS DATE) AS period,
+           CASE WHEN f.filled THEN NULL WHEN p.file_id IS NULL THEN 0.0 ELSE p.precip END AS precip
+    FROM grid g JOIN frames f ON g.product = f.product
+    LEFT JOIN pixels p ON p.file_id = f.file_id AND p.i = g.i AND p.j = g.j
+)
+SELECT product, period, i, j, list({'time': time, 'precip': precip} ORDER BY time) AS series
+FROM steps GROUP BY product, period, i, j"""
+
+INCREMENTAL_NEW_DAYS_SQL = """
+WITH first_input AS (SELECT * FROM scan_files WHERE landed_at < TIMESTAMP '2021-07-01 00:00:00'),
+run1 AS (
+    SELECT * FROM (WITH """ + I.FRAMES_OF_SOURCE_SQL.replace("{source}", "first_input") + """
+                   SELECT product, time, day, file_id, radar_availability, radar_names, radar_quality, filled
+                   FROM frames)
+),
+run2 AS (
+    SELECT * FROM (WITH """ + I.FRAMES_CTES_SQL + """
+                   SELECT product, time, day, file_id, radar_availability, radar_names, radar_quality, filled
+                   FROM frames)
+)
+SELECT *, 1 AS run FROM run1
+UNION ALL
+SELECT *, 2 AS run FROM run2
+WHERE (product, day) NOT IN (SELECT DISTINCT product, day FROM run1)"""
