@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rainscape.operators import areas as A
 from rainscape.operators import labelling as L
 from rainscape.operators import patches as P
+from rainscape.plans import ingest as I
 from rainscape.plans.field import Archive, open_archive
 
 FRAME = ["product", "time"]
@@ -154,3 +155,120 @@ def label_boxes(spark: SparkSession, folder: str) -> DataFrame:
     return P.boxes(labels).select(
         *FRAME, "area_id", "label", "area", "r0", "r1", "c0", "c1", "r_last", "c_last", "height", "width"
     )
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB) of the area jobs, used by the tests.  Areas come from a
+# recursive reachability closure: every pixel learns each smaller id it can
+# reach through 8-neighbours, and its area id is the smallest of them.
+# ---------------------------------------------------------------------------
+
+# Native mask pixels with raster ids (``nat``) and their connected area ids
+# (``areas``).  Start the statement with ``WITH RECURSIVE``.
+AREAS_CTES_SQL = I.FIELD_CTES_SQL + """,
+nat AS (
+    SELECT f.product, f.time, f.i, f.j, CAST(f.i AS BIGINT) * c.grid_cols + f.j AS id
+    FROM field f JOIN product_catalog c ON f.product = c.product
+    WHERE f.value >= 0.1
+),
+edges AS (
+    SELECT a.product, a.time, a.id AS src, b.id AS dst FROM nat a JOIN nat b
+      ON a.product = b.product AND a.time = b.time AND b.i BETWEEN a.i - 1 AND a.i + 1
+     AND b.j BETWEEN a.j - 1 AND a.j + 1 AND a.id <> b.id
+),
+reach(product, time, id, root) AS (
+    SELECT product, time, id, id FROM nat
+    UNION
+    SELECT e.product, e.time, e.dst, r.root FROM reach r JOIN edges e
+      ON r.product = e.product AND r.time = e.time AND r.id = e.src
+    WHERE r.root < e.dst
+),
+areas AS (
+    SELECT n.product, n.time, n.i, n.j, r.area_id
+    FROM nat n JOIN (SELECT product, time, id, min(root) AS area_id FROM reach GROUP BY ALL) r
+      ON n.product = r.product AND n.time = r.time AND n.id = r.id
+),
+counts AS (
+    SELECT product, time, area_id, count(*) AS area FROM areas GROUP BY ALL
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY product, time ORDER BY area DESC, area_id DESC) AS INTEGER) AS label
+    FROM counts
+),
+labels AS (
+    SELECT a.product, a.time, a.i, a.j, r.label, r.area, r.area_id
+    FROM areas a JOIN ranked r ON a.product = r.product AND a.time = r.time AND a.area_id = r.area_id
+),
+boxes AS (
+    SELECT product, time, area_id, label, area, CAST(min(i) AS INTEGER) AS r0, CAST(max(i) + 1 AS INTEGER) AS r1,
+           CAST(min(j) AS INTEGER) AS c0, CAST(max(j) + 1 AS INTEGER) AS c1
+    FROM labels GROUP BY ALL
+)"""
+
+CONNECTED_AREAS_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT product, time, i, j, area_id FROM areas"""
+
+AREA_COUNTS_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT product, time, area_id, CAST(area AS BIGINT) AS area FROM counts"""
+
+AREA_FILTER_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT product, time, area_id, CAST(area AS BIGINT) AS area FROM counts WHERE area BETWEEN 3 AND 200"""
+
+AREA_RANKS_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT product, time, area_id, CAST(area AS BIGINT) AS area, label FROM ranked"""
+
+LABEL_AREAS_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT product, time, i, j, label, CAST(area AS BIGINT) AS area FROM labels"""
+
+DENSE_LABELS_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT f.product, f.time, f.i, f.j, coalesce(l.label, 0) AS labels_area, coalesce(l.label, 0) > 0 AS in_area
+FROM field f LEFT JOIN labels l ON f.product = l.product AND f.time = l.time AND f.i = l.i AND f.j = l.j"""
+
+LABEL_BOXES_SQL = "WITH RECURSIVE " + AREAS_CTES_SQL + """
+SELECT product, time, area_id, label, CAST(area AS BIGINT) AS area, r0, r1, c0, c1,
+       r1 - 1 AS r_last, c1 - 1 AS c_last, r1 - r0 AS height, c1 - c0 AS width
+FROM boxes"""
+
+DILATED_MASK_SQL = "WITH " + I.FIELD_CTES_SQL + """,
+nat AS (SELECT product, time, i, j FROM field WHERE value >= 0.1),
+grown AS (
+    SELECT DISTINCT n.product, n.time, n.i + di AS i, n.j + dj AS j
+    FROM nat n, (SELECT unnest(range(-1, 2)) AS di), (SELECT unnest(range(-1, 2)) AS dj)
+)
+SELECT g.product, g.time, CAST(g.i AS INTEGER) AS i, CAST(g.j AS INTEGER) AS j,
+       EXISTS (SELECT 1 FROM nat n WHERE n.product = g.product AND n.time = g.time AND n.i = g.i AND n.j = g.j) AS native
+FROM grown g JOIN product_catalog c ON g.product = c.product
+WHERE g.i >= 0 AND g.j >= 0 AND g.i < c.grid_rows AND g.j < c.grid_cols"""
+
+BUFFERED_AREAS_SQL = "WITH RECURSIVE " + I.FIELD_CTES_SQL + """,
+natv AS (SELECT product, time, i, j FROM field WHERE value >= 0.1),
+grown AS (
+    SELECT DISTINCT n.product, n.time, CAST(n.i + di AS INTEGER) AS i, CAST(n.j + dj AS INTEGER) AS j
+    FROM natv n, (SELECT unnest(range(-1, 2)) AS di), (SELECT unnest(range(-1, 2)) AS dj)
+),
+nat AS (
+    SELECT g.product, g.time, g.i, g.j, CAST(g.i AS BIGINT) * c.grid_cols + g.j AS id
+    FROM grown g JOIN product_catalog c ON g.product = c.product
+    WHERE g.i >= 0 AND g.j >= 0 AND g.i < c.grid_rows AND g.j < c.grid_cols
+),
+edges AS (
+    SELECT a.product, a.time, a.id AS src, b.id AS dst FROM nat a JOIN nat b
+      ON a.product = b.product AND a.time = b.time AND b.i BETWEEN a.i - 1 AND a.i + 1
+     AND b.j BETWEEN a.j - 1 AND a.j + 1 AND a.id <> b.id
+),
+reach(product, time, id, root) AS (
+    SELECT product, time, id, id FROM nat
+    UNION
+    SELECT e.product, e.time, e.dst, r.root FROM reach r JOIN edges e
+      ON r.product = e.product AND r.time = e.time AND r.id = e.src
+    WHERE r.root < e.dst
+),
+areas AS (
+    SELECT n.product, n.time, n.i, n.j, r.area_id
+    FROM nat n JOIN (SELECT product, time, id, min(root) AS area_id FROM reach GROUP BY ALL) r
+      ON n.product = r.product AND n.time = r.time AND n.id = r.id
+    JOIN natv v ON v.product = n.product AND v.time = n.time AND v.i = n.i AND v.j = n.j
+)
+SELECT product, time, i, j, area_id,
+       CAST(count(*) OVER (PARTITION BY product, time, area_id) AS BIGINT) AS area
+FROM areas"""
