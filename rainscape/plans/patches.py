@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rainscape.operators import patches as P
 from rainscape.plans.field import Archive, open_archive
+from rainscape.plans import objects as O
 from rainscape.plans.objects import INF, label_areas
 
 KEY = ["file_id", "label", "tile_seq"]
@@ -244,3 +245,140 @@ def patch_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("mean").alias("mean_of_mean"),
         F.count_if(F.col("has_nan")).alias("n_with_nan"),
     )
+
+
+# ---------------------------------------------------------------------------
+# SQL twins (DuckDB) of the tile and patch jobs, used by the tests.  Patch
+# size 8; ``{centre}`` in the templates picks the centre rule.
+# ---------------------------------------------------------------------------
+
+TILES_CTES_SQL = O.AREAS_CTES_SQL + """,
+row_pieces AS (
+    SELECT product, time, label, r0, r1, c0, c1,
+           CASE WHEN r1 - r0 <= 8 THEN 1 ELSE CAST(ceil((r1 - r0 - 1) / 8.0) AS INTEGER) END AS nr,
+           CASE WHEN c1 - c0 <= 8 THEN 1 ELSE CAST(ceil((c1 - c0 - 1) / 8.0) AS INTEGER) END AS nc
+    FROM boxes
+),
+tiles AS (
+    SELECT product, time, label, CAST(kr * nc + kc AS INTEGER) AS tile_seq,
+           CAST(r0 + kr * 8 AS INTEGER) AS r0,
+           CAST(CASE WHEN kr = nr - 1 THEN r1 ELSE r0 + (kr + 1) * 8 END AS INTEGER) AS r1,
+           CAST(c0 + kc * 8 AS INTEGER) AS c0,
+           CAST(CASE WHEN kc = nc - 1 THEN c1 ELSE c0 + (kc + 1) * 8 END AS INTEGER) AS c1
+    FROM (SELECT *, unnest(range(nr)) AS kr FROM row_pieces), LATERAL (SELECT unnest(range(nc)) AS kc)
+),
+tile_pixels AS (
+    SELECT t.product, t.time, t.label, t.tile_seq, t.r0, t.r1, t.c0, t.c1, f.i, f.j,
+           l.label IS NOT NULL AS own,
+           CASE WHEN l.label IS NOT NULL THEN f.value ELSE 0.0 END AS masked
+    FROM tiles t
+    JOIN field f ON f.product = t.product AND f.time = t.time
+     AND f.i >= t.r0 AND f.i < t.r1 AND f.j >= t.c0 AND f.j < t.c1
+    LEFT JOIN labels l ON l.product = f.product AND l.time = f.time AND l.i = f.i AND l.j = f.j
+     AND l.label = t.label
+),
+kept AS (
+    SELECT product, time, label, tile_seq, r0, r1, c0, c1,
+           max(masked) AS vmax, min(masked) AS vmin,
+           avg(i - r0) FILTER (WHERE own) AS di, avg(j - c0) FILTER (WHERE own) AS dj
+    FROM tile_pixels GROUP BY ALL
+    HAVING count(*) FILTER (WHERE own AND masked IS NOT NULL) > 0
+),
+centres AS (
+    SELECT k.product, k.time, k.label, k.tile_seq,
+           CAST(CASE '{centre}'
+               WHEN 'centroid' THEN floor((k.r0 + k.r1 - 1) / 2)
+               WHEN 'center_of_mass' THEN k.r0 + trunc(k.di)
+               ELSE (SELECT arg_min(p.i, p.i * 100000 + p.j) FROM tile_pixels p
+                     WHERE p.product = k.product AND p.time = k.time AND p.label = k.label
+                       AND p.tile_seq = k.tile_seq
+                       AND p.masked = CASE '{centre}' WHEN 'min' THEN k.vmin ELSE k.vmax END) END AS INTEGER) AS row,
+           CAST(CASE '{centre}'
+               WHEN 'centroid' THEN floor((k.c0 + k.c1 - 1) / 2)
+               WHEN 'center_of_mass' THEN k.c0 + trunc(k.dj)
+               ELSE (SELECT arg_min(p.j, p.i * 100000 + p.j) FROM tile_pixels p
+                     WHERE p.product = k.product AND p.time = k.time AND p.label = k.label
+                       AND p.tile_seq = k.tile_seq
+                       AND p.masked = CASE '{centre}' WHEN 'min' THEN k.vmin ELSE k.vmax END) END AS INTEGER) AS col
+    FROM kept k
+),
+windows AS (
+    SELECT c.product, c.time, c.label, c.tile_seq, c.row, c.col,
+           CAST(least(greatest(c.row - 3, 0), g.grid_rows - 8) AS INTEGER) AS r0,
+           CAST(least(greatest(c.row - 3, 0), g.grid_rows - 8) + 8 AS INTEGER) AS r1,
+           CAST(least(greatest(c.col - 3, 0), g.grid_cols - 8) AS INTEGER) AS c0,
+           CAST(least(greatest(c.col - 3, 0), g.grid_cols - 8) + 8 AS INTEGER) AS c1
+    FROM centres c JOIN product_catalog g ON c.product = g.product
+),
+window_pixels AS (
+    SELECT w.product, w.time, w.label, w.tile_seq, w.r0, w.r1, w.c0, w.c1, f.i, f.j, f.value
+    FROM windows w JOIN field f ON f.product = w.product AND f.time = w.time
+     AND f.i >= w.r0 AND f.i < w.r1 AND f.j >= w.c0 AND f.j < w.c1
+),
+stats AS (
+    SELECT product, time, label, tile_seq, r0, r1, c0, c1,
+           max(value) AS max, min(value) AS min, avg(value) AS mean, coalesce(sum(value), 0.0) AS sum,
+           CAST(count(*) FILTER (WHERE value >= 1) AS BIGINT) AS area_ge_1,
+           CAST(count(*) FILTER (WHERE value >= 5) AS BIGINT) AS area_ge_5,
+           CAST(count(*) FILTER (WHERE value >= 20) AS BIGINT) AS area_ge_20,
+           count(*) FILTER (WHERE value >= 0.1) / CAST((r1 - r0) * (c1 - c0) AS DOUBLE) AS dry_wet_area_ratio,
+           CAST((r1 - r0) * (c1 - c0) AS BIGINT) AS patch_area,
+           count(value) < count(*) AS has_nan,
+           CAST(r0 AS VARCHAR) || '-' || CAST(c0 AS VARCHAR) AS upper_left_idx
+    FROM window_pixels GROUP BY product, time, label, tile_seq, r0, r1, c0, c1
+)"""
+
+_STAT_COLUMNS_SQL = ("max, min, mean, sum, area_ge_1, area_ge_5, area_ge_20, dry_wet_area_ratio, "
+                     "patch_area, has_nan, upper_left_idx")
+
+BOX_TILES_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, r0, r1, c0, c1 FROM tiles"""
+
+TILE_CENTRE_MAX_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, row, col FROM centres"""
+
+TILE_CENTRE_MIN_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "min") + """
+SELECT product, time, label, tile_seq, row, col FROM centres"""
+
+TILE_CENTRE_CENTROID_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "centroid") + """
+SELECT product, time, label, tile_seq, row, col FROM centres"""
+
+TILE_CENTRE_MASS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "center_of_mass") + """
+SELECT product, time, label, tile_seq, row, col FROM centres"""
+
+MASKED_TILES_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT p.product, p.time, p.label, p.tile_seq, p.i, p.j, p.masked
+FROM tile_pixels p SEMI JOIN kept k
+  ON p.product = k.product AND p.time = k.time AND p.label = k.label AND p.tile_seq = k.tile_seq"""
+
+PATCH_WINDOWS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, row, col, r0, r1, c0, c1 FROM windows"""
+
+LABEL_PATCHES_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT w.product, w.time, w.label, w.tile_seq, b.area_id, w.r0, w.r1, w.c0, w.c1
+FROM windows w JOIN boxes b ON w.product = b.product AND w.time = b.time AND w.label = b.label"""
+
+UPPER_LEFT_KEYS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, CAST(r0 AS VARCHAR) || '-' || CAST(c0 AS VARCHAR) AS key,
+       r0 AS decoded_row, c0 AS decoded_col
+FROM windows"""
+
+PATCH_PIXELS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, i, j, value FROM window_pixels"""
+
+PATCH_STATS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, """ + _STAT_COLUMNS_SQL + """ FROM stats"""
+
+PATCH_CUSTOM_STATS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+SELECT product, time, label, tile_seq, CAST(count(value) AS BIGINT) AS n_valid, max(value) AS wettest,
+       quantile_disc(value, 0.5) AS median_low, max(value) - min(value) AS spread
+FROM window_pixels GROUP BY product, time, label, tile_seq"""
+
+PATCH_INFO_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "center_of_mass") + """
+SELECT product, time, label, tile_seq, r0, r1, c0, c1, """ + _STAT_COLUMNS_SQL + """ FROM stats"""
+
+PATCH_DAILY_SUMMARY_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "center_of_mass") + """
+SELECT product, CAST(time AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_patches,
+       CAST(count(DISTINCT time) AS BIGINT) AS n_frames, max(max) AS max_of_max, avg(mean) AS mean_of_mean,
+       CAST(count(*) FILTER (WHERE has_nan) AS BIGINT) AS n_with_nan
+FROM stats GROUP BY product, CAST(time AS DATE)"""
