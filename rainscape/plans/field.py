@@ -82,13 +82,21 @@ class Archive:
 
     @property
     def listed(self) -> DataFrame:
-        """Listed field values: ``product, time, file_id, i, j, value, mask`` (value NULL = NaN)."""
-        return self._get(
-            "listed",
-            lambda: self.cells.select(
+        """Listed field values inside the product grid: ``product, time, file_id, i, j, value, mask``.
+
+        ``value`` is NULL where the cell held NaN.  The grid bound is a join
+        with the broadcast grid table, so it adds no shuffle.
+        """
+        def build() -> DataFrame:
+            inside = (
+                (F.col("i") >= 0) & (F.col("j") >= 0)
+                & (F.col("i") < F.col("grid_rows")) & (F.col("j") < F.col("grid_cols"))
+            )
+            return self.cells.join(self.grids, "product").where(inside).select(
                 "product", "time", "file_id", "i", "j", F.col("precip").alias("value"), "mask"
-            ),
-        )
+            )
+
+        return self._get("listed", build)
 
     def frame_grid(self) -> DataFrame:
         """Every grid pixel of every chosen frame: ``product, time, file_id, i, j``."""

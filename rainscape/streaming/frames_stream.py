@@ -3,16 +3,23 @@
 Scan members arrive as Parquet files in a landing folder, in landing order.
 Each micro-batch (``foreachBatch``):
 
-1. appends its members to the *seen* table, in a partition named by the batch
-   id — a replayed batch after a restart rewrites the same partition, so no
-   member is lost or counted twice;
-2. finds the product days it touches: the days of its scans, and every day of
-   an archive it redelivers (a new delivery replaces the whole archive);
-3. rebuilds those product days from all members seen so far that can reach
-   them, with the batch rules of the frame build;
+1. appends its members to the *seen* table, partitioned by archive and batch
+   id, and the (archive, product, day) of its dated scans to a small *reach*
+   index partitioned by batch id — a replayed batch after a restart rewrites
+   the same partitions, so no member is lost or counted twice;
+2. finds the product days it touches from the index: the days of its scans,
+   and every day of an archive it redelivers (a new delivery replaces the
+   whole archive);
+3. rebuilds those product days from the seen members of the archives that
+   can reach them (found in the index; the archive partitioning prunes the
+   read of seen members to those archives), with the batch rules of the
+   frame build;
 4. replaces them in the frame table (partitioned by product and day, dynamic
    partition overwrite) and writes the batch's bad members to quarantine.
 
+No step reads all seen members: the index holds one row per archive and
+scan day, and member contents are read only for the archives being rebuilt.
+
 The checkpoint location keeps the stream's progress; the frame table after
 the last batch equals the batch build over all members.
 """
@@ -21,7 +28,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BinaryType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from rainscape.functions import names as N
 from rainscape.plans import ingest as I
@@ -35,6 +44,14 @@ MEMBER_SCHEMA = StructType([
     StructField("landed_at", TimestampNTZType()),
     StructField("content", BinaryType()),
 ])
+# Stored tables, read back with fixed types so partition values are never re-typed.
+SEEN_SCHEMA = StructType([*MEMBER_SCHEMA.fields, StructField("batch", IntegerType())])
+REACH_SCHEMA = StructType([
+    StructField("archive", StringType()),
+    StructField("product", StringType()),
+    StructField("day", DateType()),
+    StructField("batch", IntegerType()),
+])
 
 
 def _scan_days(members: DataFrame) -> DataFrame:
@@ -45,32 +62,33 @@ def _scan_days(members: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, seen_path: str, frames_path: str, quarantine_path: str) -> None:
-    spark = batch.sparkSession
+def _write_batch_partitions(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...]) -> None:
     (
-        batch.withColumn("batch", F.lit(batch_id))
+        df.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(seen_path)
+        .partitionBy(*by, "batch")
+        .parquet(path)
     )
-    seen = spark.read.parquet(seen_path).select(*MEMBER_SCHEMA.fieldNames())
+
+
+def process_batch(batch: DataFrame, batch_id: int, seen_path: str, frames_path: str, quarantine_path: str) -> None:
+    spark = batch.sparkSession
+    reach_path = f"{seen_path.rstrip('/')}-reach"
+    _write_batch_partitions(batch, seen_path, batch_id, ("archive",))
+    _write_batch_partitions(_scan_days(batch).distinct(), reach_path, batch_id, ())
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).select(*MEMBER_SCHEMA.fieldNames())
+    reach = spark.read.schema(REACH_SCHEMA).parquet(reach_path).select("archive", "product", "day")
     archives = batch.select("archive").distinct()
     # every day any delivery of a touched archive reaches
-    touched = _scan_days(seen.join(archives, "archive", "left_semi")).select("product", "day").distinct()
+    touched = reach.join(archives, "archive", "left_semi").select("product", "day").distinct()
     # members that can reach a touched day: all members of archives with a scan on it
-    reaching = _scan_days(seen).join(touched, ["product", "day"], "left_semi").select("archive").distinct()
+    reaching = reach.join(touched, ["product", "day"], "left_semi").select("archive").distinct()
     members = seen.join(reaching, "archive", "left_semi")
     frames = I.build_frames(members).join(touched, ["product", "day"], "left_semi")
     write_frames(frames, frames_path)
     bad = I.quarantine(I.parse_members(I.latest_delivery(members.join(archives, "archive", "left_semi"))))
-    (
-        bad.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(quarantine_path)
-    )
+    _write_batch_partitions(bad, quarantine_path, batch_id, ())
 
 
 def run_frame_stream(
