@@ -59,3 +59,26 @@ def test_patch_info_windows(spark, sf0001, grids):
         for p in brute.frame_patches(g, 8, "center_of_mass"):
             want[(prod, t, p["label"], p["tile_seq"])] = (p["r0"], p["c0"], f"{p['r0']}-{p['c0']}")
     assert got == want
+
+
+def test_patch_json_is_patch_info_by_position(spark, sf0001):
+    import json
+
+    names = {"Max": "max", "Min": "min", "Mean": "mean", "Sum": "sum", "Area >= 1": "area_ge_1",
+             "Area >= 5": "area_ge_5", "Area >= 20": "area_ge_20", "Dry-Wet Area Ratio": "dry_wet_area_ratio",
+             "Patch Area": "patch_area", "HasNaN": "has_nan", "upper_left_idx": "upper_left_idx"}
+    docs = {(r.product, r.time): json.loads(r.doc) for r in PP.patch_json(spark, sf0001).collect()}
+    info = {}
+    for r in PP.patch_info(spark, sf0001).collect():
+        info.setdefault((r.product, r.time), []).append(r.asDict())
+    assert set(info) <= set(docs)
+    for key, doc in docs.items():
+        rows = sorted(info.get(key, []), key=lambda r: (r["label"], r["tile_seq"]))
+        if not rows:
+            assert doc == {}
+            continue
+        assert set(doc) == set(names)
+        for name, col in names.items():
+            assert len(doc[name]) == len(rows)
+            for pos, row in enumerate(rows):
+                assert _close(doc[name][str(pos)], row[col]), (key, name, pos)
