@@ -57,21 +57,25 @@ def node_col(node: Column) -> Column:
 
 
 def pixel_runs(pixels: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Each pixel with the run it belongs to: ``keys, i, j, carry..., node, j0, j1``.
+    """Each pixel with the run it belongs to: ``keys, i, j, carry..., node, j0``.
 
+    A run starts at a pixel whose left neighbour is not in the mask; ``j0``
+    is the running maximum of run starts along the row.  Both windows share
+    one partitioning (frame, row) and one order (j), so the pixels are
+    sorted once, and a window partition holds at most one grid row.
     ``pixels`` must hold distinct (keys, i, j).
     """
     keys = list(keys)
     row = Window.partitionBy(*keys, "i").orderBy("j")
-    island = F.col("j") - F.row_number().over(row)
-    run = Window.partitionBy(*keys, "i", "_g")
+    upto = row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("j").over(row)
+    start = F.when(prev.isNull() | (prev != F.col("j") - 1), F.col("j"))
     return (
         pixels.select(*keys, "i", "j", *carry)
-        .withColumn("_g", island)
-        .withColumn("j0", F.min("j").over(run))
-        .withColumn("j1", F.max("j").over(run))
+        .withColumn("_start", start)
+        .withColumn("j0", F.max("_start").over(upto))
         .withColumn("node", node_id(F.col("i"), F.col("j0")))
-        .drop("_g")
+        .drop("_start")
     )
 
 
@@ -79,7 +83,7 @@ def runs_of(pixel_run: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per run: ``keys, i, j0, j1, node, n``."""
     keys = list(keys)
     return pixel_run.groupBy(*keys, "i", "j0").agg(
-        F.max("j1").alias("j1"), F.first("node").alias("node"), F.count(F.lit(1)).alias("n")
+        F.max("j").alias("j1"), F.first("node").alias("node"), F.count(F.lit(1)).alias("n")
     )
 
 
