@@ -52,11 +52,7 @@ def norm(v):
     if isinstance(v, dict):
         return tuple((k, norm(x)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
-        items = [norm(x) for x in v]
-        if items and all(isinstance(x, tuple) and len(x) == 2 and isinstance(x[0], str) for x in items) \
-                and not isinstance(v, tuple):
-            return tuple(items)
-        return tuple(items)
+        return tuple(norm(x) for x in v)
     return v
 
 
@@ -74,7 +70,7 @@ def canon(rows: list[tuple]) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def compare(df, folder: str, sql: str, unordered_maps: bool = True) -> None:
+def compare(df, folder: str, sql: str) -> None:
     """Assert that a Spark DataFrame and the SQL twin hold the same rows and columns."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(folder, sql)
