@@ -3,10 +3,12 @@ and the folder that holds the tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainscape.llm import decontamination, language, quality, url_rules
+from rainscape.llm import decontamination, language, packing, quality, token_files, url_rules
 from rainscape.llm.exact_duplicates import exact_duplicates
 from rainscape.llm.frames import in_every_third
 
@@ -70,3 +72,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow."""
     return url_rules.judge(_table(spark, folder, "pages"), spark.sql(URL_RULES_SQL))
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), 2048)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to binary token files and read back where each one stands, with a checksum."""
+    docs = _table(spark, folder, "documents")
+    files = token_files.write_tokens(docs, token_files.token_folder(docs), _tokenizer("byte_bpe_50k.json"))
+    return token_files.read_tokens(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
