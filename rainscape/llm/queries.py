@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainscape.llm import decontamination, language, packing, quality, token_files, url_rules
+from rainscape.llm import decontamination, language, packing, quality, repeats, token_files, url_rules
 from rainscape.llm.exact_duplicates import exact_duplicates
 from rainscape.llm.frames import in_every_third
 
@@ -91,3 +91,10 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_tokens(files).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), 20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
