@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainscape.llm import decontamination, language, packing, quality, repeats, token_files, url_rules
 from rainscape.llm.exact_duplicates import exact_duplicates
 from rainscape.llm.frames import in_every_third
+from rainscape.llm.near_duplicates import near_duplicates
 
 #: Rules for page URLs: host, path and verdict.
 URL_RULES_SQL = """
@@ -98,3 +99,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents"), 20).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 0.8 of their runs of five words, and each one's links."""
+    return near_duplicates(_table(spark, folder, "documents"))
