@@ -163,3 +163,19 @@ def identify(docs: DataFrame, model: LanguageModel | None, certainty: float = 0.
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _predictor(model, certainty), "doc_id long, lang_pred string, score double, ambiguous boolean"
     )
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, certainty: float = 0.505) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text has a language and isn't ambiguous."""
+    predict = _predictor(model, certainty)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 500):
+            rows = pa.RecordBatch.from_arrays(
+                [pa.nulls(batch.num_rows, pa.int64()), batch.column("text")], ["doc_id", "text"]
+            )
+            for found in predict([rows]):
+                names, unsure = (found.column(c).to_pylist() for c in ("lang_pred", "ambiguous"))
+                yield batch.filter(pa.array([n != UNKNOWN and not u for n, u in zip(names, unsure)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainscape.llm import decontamination, language, packing, quality, repeats, token_files, url_rules
+from rainscape.llm import decontamination, disclosure, language, packing, quality, repeats, token_files, url_rules
 from rainscape.llm.exact_duplicates import exact_duplicates
 from rainscape.llm.frames import in_every_third
 from rainscape.llm.near_duplicates import near_duplicates
@@ -104,3 +104,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their runs of five words, and each one's links."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the terms near it that disclose it."""
+    kinds = F.array(*map(F.lit, disclosure.KINDS))
+
+    def listed(spans):
+        one = lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])
+        return F.array_join(F.transform(spans, one), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == disclosure.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    return disclosure.disclosures(_table(spark, folder, "documents")).select(
+        "doc_id", *map(count, disclosure.KINDS[:4]), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
