@@ -91,7 +91,7 @@ def _surroundings(text: str, found: list[tuple[int, int, int]], reach: int) -> l
     for _, start, end in found:
         middle = int(np.searchsorted(starts, start))
         low, high = max(0, middle - reach), min(len(hashes), middle + reach)
-        own = np.concatenate(([0], hashes[low:high], [0])).astype(np.uint64)
+        own = np.pad(hashes[low:high], 1)
         entity = _number(text[start:end].lower())
         columns = windows(own, 3).view(np.int64), own[1:-1].view(np.int64), starts[low:high], ends[low:high]
         out += [dict(zip(_NEAR, (entity, *row))) for row in zip(*(c.tolist() for c in columns))]

@@ -92,8 +92,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .select("doc_id", "key.*"),
         "fingerprints",
     )
-    groups = prints.groupBy(*key).agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    # Written, so that Spark can split a large group's rows when they meet this table.
+    groups = written(
+        prints.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+        "fingerprint-groups",
     )
     shared = groups.where("group_size > 1").select(*key)
     candidates = prints.join(shared, key).select(F.col("doc_id").alias("id"), *key)

@@ -176,7 +176,8 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                     first = end
                 file.close()
 
-    spread = manifest.select("path", "start").repartition("path")
+    files = manifest.select("path", "start")
+    spread = files.repartition(max(1, files.count()), "path")  # a number that Spark doesn't merge into few tasks
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
