@@ -33,16 +33,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainscape.session import scratch_path
+from rainscape.session import written as _written
 
-NODE_SHIFT = 20
+# row and column of a node id: 32 bits each, as much as their columns hold
+NODE_SHIFT = 32
 NODE_LOW = (1 << NODE_SHIFT) - 1
 BLOCK = 32
-MAX_ROUNDS = 64
 
 # offsets of the 3 x 3 footprint, row then column
 SQUARE_3X3 = [(-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
 
+SQUARE_5X5 = [(i, j) for i in range(-2, 3) for j in range(-2, 3)]
+
 
 def node_id(i: Column, j: Column) -> Column:
     return F.shiftleft(i.cast("bigint"), NODE_SHIFT) + j.cast("bigint")
@@ -145,17 +147,6 @@ def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
     return fanout.unionByName(chained).limit(1).count() == 0
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
-
-    This cuts the lineage (a lost executor recomputes nothing before it) and
-    gives the next round exact sizes for its join planning.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def component_roots(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
     """Root (smallest run node) of every run: ``keys, node, root``.
 
@@ -164,11 +155,7 @@ def component_roots(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) ->
     """
     keys = list(keys)
     edges = _written(run_edges(runs, keys, block), "cc-edges")
-    rounds = 0
     while not _is_star_forest(edges, keys):
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("connected components did not converge")
         edges = _written(_small_star(_large_star(edges, keys), keys), "cc-edges")
     star = edges.select(*keys, F.col("big").alias("node"), F.col("small").alias("root"))
     return (

@@ -109,25 +109,25 @@ def fill_axis(
 
 
 def period_start(ts: Column, freq: str = "month") -> Column:
-    """Start of the calendar period holding ``ts``: months, or half months (1st and 16th)."""
+    """Start of the calendar period holding ``ts``: months, or half months (1st and 15th)."""
     month = F.date_trunc("month", ts).cast("timestamp_ntz")
     if freq == "month":
         return month
     if freq == "half_month":
         return F.when(
-            F.dayofmonth(ts) >= 16, month + F.make_dt_interval(F.lit(15))
+            F.dayofmonth(ts) >= 15, month + F.make_dt_interval(F.lit(14))
         ).otherwise(month)
     raise ValueError("freq must be 'month' or 'half_month'")
 
 
 def period_end(start: Column, freq: str = "month") -> Column:
     """Exclusive end of the period that starts at ``start``."""
-    next_month = F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
+    next_month = F.add_months(F.trunc(start, "month"), 1).cast("timestamp_ntz")
     if freq == "month":
         return next_month
     if freq == "half_month":
         return F.when(
-            F.dayofmonth(start) == 1, start + F.make_dt_interval(F.lit(15))
+            F.dayofmonth(start) == 1, start + F.make_dt_interval(F.lit(14))
         ).otherwise(next_month)
     raise ValueError("freq must be 'month' or 'half_month'")
 
@@ -140,24 +140,25 @@ def periods(
 ) -> DataFrame:
     """Half-open calendar periods of each key's axis with step and gap counts.
 
-    ``complete_only=True`` drops the first and the last period of each key,
-    as a store that only writes whole periods does.
+    ``complete_only=True`` keeps whole periods only: it drops each key's last
+    period, which may still grow, and a first one that starts after its period does.
     """
     out = (
         frames.withColumn("period_start", period_start(F.col("time"), freq))
         .groupBy(key, "period_start")
-        .agg(F.count(F.lit(1)).alias("n_steps"), F.count_if(F.col("filled")).alias("n_filled"))
+        .agg(
+            F.count(F.lit(1)).alias("n_steps"),
+            F.count_if(F.col("filled")).alias("n_filled"),
+            F.min("time").alias("_from"),
+        )
         .withColumn("period_end", period_end(F.col("period_start"), freq))
     )
     if complete_only:
         bounds = out.groupBy(key).agg(
             F.min("period_start").alias("_first"), F.max("period_start").alias("_last")
         )
-        out = (
-            out.join(bounds, key)
-            .where((F.col("period_start") > F.col("_first")) & (F.col("period_start") < F.col("_last")))
-            .drop("_first", "_last")
-        )
+        whole = (F.col("period_start") > F.col("_first")) | (F.col("_from") == F.col("period_start"))
+        out = out.join(bounds, key).where(whole & (F.col("period_start") < F.col("_last")))
     return out.select(key, "period_start", "period_end", "n_steps", "n_filled")
 
 

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainscape.operators.sizing import bounded_broadcast
 from rainscape.plans import ingest as I
 from rainscape.sources import tables as S
 
@@ -41,11 +40,8 @@ class Archive:
 
     @property
     def grids(self) -> DataFrame:
-        """``product, grid_rows, grid_cols`` — broadcast behind a row-count check."""
-        return self._get(
-            "grids",
-            lambda: bounded_broadcast(self.catalog.select("product", "grid_rows", "grid_cols")),
-        )
+        """``product, grid_rows, grid_cols``."""
+        return self._get("grids", lambda: self.catalog.select("product", "grid_rows", "grid_cols"))
 
     @property
     def scan_files(self) -> DataFrame:
@@ -85,7 +81,7 @@ class Archive:
         """Listed field values inside the product grid: ``product, time, file_id, i, j, value, mask``.
 
         ``value`` is NULL where the cell held NaN.  The grid bound is a join
-        with the broadcast grid table, so it adds no shuffle.
+        with the small grid table.
         """
         def build() -> DataFrame:
             inside = (

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rainscape.functions import headers as H
 from rainscape.functions import names as N
 from rainscape.operators import timeaxis as T
-from rainscape.operators.sizing import bounded_broadcast
+from rainscape.session import written
 
 FRAME_COLUMNS = [
     "product", "time", "day", "file_id", "radar_availability", "radar_names",
@@ -55,13 +55,11 @@ def parse_members(scan_files: DataFrame) -> DataFrame:
 def latest_delivery(members: DataFrame) -> DataFrame:
     """Rows of the latest delivery of each archive (largest ``landed_at``).
 
-    Apply it to the raw member table before parsing: the per-archive maximum
-    reads two narrow columns, it has one row per archive (product x day), and
-    it is broadcast behind a row-count check, so neither the binary content
-    nor the parsing is repeated or shuffled.
+    Apply it to parsed members, not to raw ones: these have no binary content,
+    so the join stays narrow whether Spark broadcasts or shuffles.
     """
     latest = members.groupBy("archive").agg(F.max("landed_at").alias("landed_at"))
-    return members.join(bounded_broadcast(latest), ["archive", "landed_at"], "left_semi")
+    return members.join(latest, ["archive", "landed_at"], "left_semi")
 
 
 def error_class(parsed: DataFrame) -> F.Column:
@@ -116,13 +114,17 @@ def frames_from_chosen(chosen: DataFrame) -> DataFrame:
 
 def chosen_scans(scan_files: DataFrame) -> DataFrame:
     """Chosen scans of the current deliveries (no gap rows)."""
-    parsed = parse_members(latest_delivery(scan_files))
+    parsed = latest_delivery(parse_members(scan_files))
     return choose_scans(readable_scans(parsed))
 
 
 def build_frames(scan_files: DataFrame) -> DataFrame:
-    """The clean frame table: one row per product and 2.5-minute step of every scan date."""
-    return frames_from_chosen(chosen_scans(scan_files))
+    """The clean frame table: one row per product and 2.5-minute step of every scan date.
+
+    The chosen scans, a narrow table without binary content, are written first:
+    the axis and all later steps use them, and the content is read only once.
+    """
+    return frames_from_chosen(written(chosen_scans(scan_files), "chosen-scans"))
 
 
 def frame_cells(frames: DataFrame, rain_cells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from rainscape.plans import ingest as I
 from rainscape.sources import tables as S
 
 # <yyyy>/<yyddd>/<product><yyddd>.zip, with the same five digits twice
-ARCHIVE_PATH = r"^([0-9]{4})/([0-9]{5})/([A-Z]{3})\2\.zip$"
+ARCHIVE_PATH = r"^([0-9]{4})/([0-9]{5})/([A-Z]{3})\2\.zip\z"
 
 
 def audit_listing(listing: DataFrame) -> DataFrame:

@@ -110,6 +110,13 @@ def buffered_areas(spark: SparkSession, folder: str) -> DataFrame:
     return pix.join(sizes, ["file_id", "area_id"]).select("product", "time", "i", "j", "area_id", "area")
 
 
+def buffered_areas_5x5(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas after merging those whose 5x5 buffers touch, native pixels only, with sizes."""
+    pix = area_pixels(open_archive(spark, folder), footprint=L.SQUARE_5X5)
+    sizes = A.area_counts(pix, ["file_id"])
+    return pix.join(sizes, ["file_id", "area_id"]).select("product", "time", "i", "j", "area_id", "area")
+
+
 def area_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel count of every rain area of every frame."""
     pix = area_pixels(open_archive(spark, folder))

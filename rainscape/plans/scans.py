@@ -27,7 +27,7 @@ def archive_ingest_pixels(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Scan members of current deliveries that cannot be ingested, with the reason."""
     members = S.scan_files(spark, folder)
-    return I.quarantine(I.parse_members(I.latest_delivery(members)))
+    return I.quarantine(I.latest_delivery(I.parse_members(members)))
 
 
 def scan_members(spark: SparkSession, folder: str, start_year: int = 2016) -> DataFrame:
@@ -81,7 +81,7 @@ def concat_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _readable_any_time(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = I.parse_members(I.latest_delivery(S.scan_files(spark, folder)))
+    parsed = I.latest_delivery(I.parse_members(S.scan_files(spark, folder)))
     return I.readable_scans(parsed, on_grid=False)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rainscape") -> SparkSession:
@@ -59,3 +59,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint folder for written intermediates."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
+
+    This cuts the lineage: what was computed once is not computed again, also
+    not when an executor is lost, and later joins know the table's real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

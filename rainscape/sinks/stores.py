@@ -7,8 +7,8 @@
   sorted by (time, i, j); range partitioning on (day, time) spreads a storm
   day over several tasks instead of one;
 * pixel-major store — per product, calendar period and pixel the whole series
-  of the period; partitioned by period, and rewriting a period replaces only
-  that period.
+  of the period; partitioned by period and product, and rewriting a product's
+  period replaces only that.
 
 Store paths are arguments.  The ``(spark, folder)`` jobs write below the
 session's checkpoint folder (a shared folder on a cluster) and read the
@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rainscape.functions import codec as C
+from rainscape.operators.timeaxis import periods
 from rainscape.plans import ingest as I
 from rainscape.plans.field import open_archive
 from rainscape.plans.rainfall import monthly_series
@@ -57,10 +59,13 @@ def write_frames(frames: DataFrame, path: str, extra: dict[str, object] | None =
 
 def written_days(spark: SparkSession, path: str) -> DataFrame:
     """(product, day) groups already in a frame store; empty when the store does not exist."""
+    days = "product string, day date"
     try:
-        return spark.read.parquet(path).select("product", "day").distinct()
-    except Exception:
-        return spark.createDataFrame([], "product string, day date")
+        return spark.read.schema(days).parquet(path).distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable store is not an empty one
+            raise
+        return spark.createDataFrame([], days)
 
 
 def build_new_days(spark: SparkSession, scan_files: DataFrame, path: str, run: int) -> None:
@@ -100,21 +105,15 @@ def write_time_major(pixels: DataFrame, path: str, partitions: int | None = None
     """Overwrite the time-major store with the pixels' codes; return the out-of-range count.
 
     The count is gathered by an observation during the write, not by a
-    second pass over the pixels.
+    second pass over the pixels. It stands after the shuffle, whose range
+    sampling would otherwise count the rows a second time.
     """
     spark = pixels.sparkSession
     obs = Observation("precip_codes")
-    coded = time_major_codes(
-        pixels.observe(obs, F.count_if(C.precip_out_of_range(F.col("precip"))).alias("out_of_range"))
-    )
     n = partitions or _target_partitions(spark)
-    (
-        coded.repartitionByRange(n, "day", "time")
-        .sortWithinPartitions("time", "i", "j")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    ordered = pixels.repartitionByRange(n, "day", "time").sortWithinPartitions("day", "time", "i", "j")
+    counted = ordered.observe(obs, F.count_if(C.precip_out_of_range(F.col("precip"))).alias("out_of_range"))
+    time_major_codes(counted).write.mode("overwrite").partitionBy("day").parquet(path)
     return int(obs.get.get("out_of_range", 0))
 
 
@@ -129,17 +128,17 @@ def time_major_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_pixel_major(series: DataFrame, path: str, block: int = 64) -> None:
-    """Write monthly pixel series partitioned by period, replacing only written periods.
+    """Write pixel series partitioned by period and product, replacing only those written.
 
-    Rows are clustered by (period, pixel block) so each file holds a compact
-    square of the grid, sorted by pixel.
+    Rows are clustered by (period, product, pixel block) so each file holds
+    compact squares of the grid, sorted by pixel.
     """
     (
-        series.repartition("period", F.floor(F.col("i") / block), F.floor(F.col("j") / block))
-        .sortWithinPartitions("product", "i", "j")
+        series.repartition("period", "product", F.floor(F.col("i") / block), F.floor(F.col("j") / block))
+        .sortWithinPartitions("period", "product", "i", "j")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
+        .partitionBy("period", "product")
         .parquet(path)
     )
 
@@ -151,6 +150,13 @@ def pixel_major_store(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("product", "period", "i", "j", "series")
 
 
+def half_month_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-month periods (from the 1st and the 15th) of each product, after storing the pixel series by them."""
+    archive = open_archive(spark, folder)
+    write_pixel_major(monthly_series(archive, "half_month"), scratch_path(spark, "pixel-major-half-months"))
+    return periods(archive.frames, freq="half_month")
+
+
 # ---------------------------------------------------------------------------
 # SQL twins (DuckDB) of the store jobs' content, used by the tests.
 # ---------------------------------------------------------------------------

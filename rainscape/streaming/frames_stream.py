@@ -87,7 +87,7 @@ def process_batch(batch: DataFrame, batch_id: int, seen_path: str, frames_path:
     members = seen.join(reaching, "archive", "left_semi")
     frames = I.build_frames(members).join(touched, ["product", "day"], "left_semi")
     write_frames(frames, frames_path)
-    bad = I.quarantine(I.parse_members(I.latest_delivery(members.join(archives, "archive", "left_semi"))))
+    bad = I.quarantine(I.latest_delivery(I.parse_members(members.join(archives, "archive", "left_semi"))))
     _write_batch_partitions(bad, quarantine_path, batch_id, ())
 
 
