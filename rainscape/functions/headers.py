@@ -19,108 +19,19 @@ the header bytes are decoded as UTF-8.  All work stays in JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_MARK = "end_header"
 
 
-def _latin(content: Column) -> Column:
-    return F.decode(content, "ISO-8859-1")
-
-
-def end_mark_position(content: Column) -> Column:
-    """1-based byte position of the first ``end_header``; 0 when absent."""
-    return F.coalesce(F.instr(_latin(content), END_MARK), F.lit(0))
-
-
-def header_length(content: Column) -> Column:
-    """Number of bytes of the header lines before the ``end_header`` line (with their LFs)."""
-    latin = _latin(content)
-    pos = end_mark_position(content)
-    before = F.substring(latin, F.lit(1), pos - 1)
-    tail = F.substring_index(before, "\n", -1)
-    return F.when(pos > 0, F.length(before) - F.length(tail)).otherwise(F.lit(0))
-
-
-def _header_lines(text: Column, n: Column) -> Column:
-    """Lines of the first ``n`` characters of ``text`` (which end with a LF)."""
-    body = F.substring(text, F.lit(1), n - 1)
-    return F.when(n > 0, F.split(body, "\n", -1)).otherwise(F.array().cast("array<string>"))
-
-
-def header_lines_have_eq(content: Column) -> Column:
-    n = header_length(content)
-    lines = _header_lines(_latin(content), n)
-    return F.forall(lines, lambda line: F.instr(line, "=") > 0)
-
-
-def header_is_utf8(content: Column) -> Column:
-    n = header_length(content)
-    return F.is_valid_utf8(F.substring(content, F.lit(1), n).cast("string"))
-
-
-def header_status(content: Column) -> Column:
-    """``ok``, ``unreadable`` (empty, no end mark, a line without '=') or ``bad_text``."""
-    has_mark = end_mark_position(content) > 0
-    return (
-        F.when(content.isNull() | (F.length(content) == 0) | ~has_mark, F.lit("unreadable"))
-        .when(~header_lines_have_eq(content), F.lit("unreadable"))
-        .when(~header_is_utf8(content), F.lit("bad_text"))
-        .otherwise(F.lit("ok"))
-    )
-
-
-def _entries(content: Column) -> Column:
-    """Header lines as ``array<struct<key, value>>`` in file order."""
-    n = header_length(content)
-    text = F.substring(content, F.lit(1), n).cast("string")
-    lines = _header_lines(text, F.length(text))
-    return F.transform(
-        lines,
-        lambda line: F.struct(
-            F.substring_index(line, "=", 1).alias("key"),
-            F.try_element_at(F.split(line, "=", -1), F.lit(2)).alias("value"),
-        ),
-    )
-
-
-def header_lookup(content: Column, key: str) -> Column:
-    """Value of the last ``key`` line of a readable header; NULL when absent or unreadable.
-
-    Cheaper than building the whole map when a job needs a few keys.
-    """
-    hits = F.filter(_entries(content), lambda e: e["key"] == F.lit(key))
-    return F.when(header_status(content) == "ok", F.try_element_at(hits, F.lit(-1))["value"])
-
-
-def header_map(content: Column) -> Column:
-    """Header of a readable scan as ``map<string,string>``; NULL when not readable."""
-    entries = _entries(content)
-    seed = F.create_map(F.lit("row"), F.lit("0"), F.lit("column"), F.lit("0"))
-    # fold the entries into a map: each entry replaces any earlier value of its key
-    folded = F.aggregate(
-        entries,
-        seed,
-        lambda acc, e: F.map_concat(
-            F.map_filter(acc, lambda k, _v: k != e["key"]),
-            F.create_map(e["key"], e["value"]),
-        ),
-    )
-    return F.when(header_status(content) == "ok", folded)
-
-
-def header_value(header: Column, key: str) -> Column:
-    """Value of ``key``; ``''`` when the key is absent (as the frame table stores it)."""
-    return F.coalesce(header.getItem(key), F.lit(""))
-
-
-def with_header_fields(df: DataFrame, content: str = "content", keys: tuple[str, ...] = ()) -> DataFrame:
+def with_header_fields(df: DataFrame, content: str = "content", keys: tuple[str, ...] = (), map_column: str | None = None) -> DataFrame:
     """Add ``header_status`` and one column per requested key (``hdr_<key>``).
 
-    The same rules as :func:`header_status` and :func:`header_lookup`, staged
-    in successive projections so the end-mark search and the line split run
-    once per row however many keys are read.
+    ``header_status`` is ``ok``, ``unreadable`` (empty, no end mark, a line
+    without '=') or ``bad_text``.  Successive projections let the end-mark search
+    and the line split run once per row however many keys are read.  With
+    ``map_column`` the whole header is added as a ``map<string,string>`` too.
     """
     c = F.col(content)
     pos = F.coalesce(F.instr(F.decode(c, "ISO-8859-1"), END_MARK), F.lit(0))
@@ -168,4 +79,14 @@ def with_header_fields(df: DataFrame, content: str = "content", keys: tuple[str,
             f"hdr_{key}",
             F.when(F.col("header_status") == "ok", F.try_element_at(hits, F.lit(-1))["value"]),
         )
+    if map_column:
+        # fold the entries into a map: each entry replaces any earlier value of its key
+        folded = F.aggregate(
+            F.coalesce(F.col("_entries"), F.array().cast("array<struct<key:string,value:string>>")),
+            F.create_map(F.lit("row"), F.lit("0"), F.lit("column"), F.lit("0")),
+            lambda acc, e: F.map_concat(
+                F.map_filter(acc, lambda k, _v: k != e["key"]), F.create_map(e["key"], e["value"])
+            ),
+        )
+        staged = staged.withColumn(map_column, F.when(F.col("header_status") == "ok", folded))
     return staged.drop("_pos", "_hdr", "_lines", "_entries")

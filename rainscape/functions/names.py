@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 # Exact form of a scan member name: product, yyDDDHHMM, availability, suffix.
 SCAN_NAME_PATTERN = r"^[A-Z]{3}[0-9]{9}[A-Z]{2}\.801$"
-# Exact form of an archive path: <yyyy>/<yyddd>/<product><yyddd>.zip
-ARCHIVE_PATH_PATTERN = r"^([0-9]{4})/([0-9]{5})/([A-Z]{3})([0-9]{5})\.zip$"
 
 
 def _is_leap(year: Column) -> Column:
@@ -73,18 +71,13 @@ def is_scan_member(member: Column) -> Column:
     return member.endswith(".801")
 
 
-def is_well_named_scan(member: Column) -> Column:
-    """Name has the exact scan form and codes a valid time."""
-    return member.rlike(SCAN_NAME_PATTERN) & scan_time(member).isNotNull()
-
-
 def archive_file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
 def archive_day(path: Column) -> Column:
     """Date coded ``yyddd`` in an archive's file name (five digits before ``.zip``)."""
-    digits = F.regexp_extract(archive_file_name(path), r"^[A-Z]{3}([0-9]{5})\.zip$", 1)
+    digits = F.regexp_extract(archive_file_name(path), r"^[A-Z]{3}([0-9]{5})\.zip\z", 1)
     return F.when(
         digits != "",
         date_from_yyddd(F.substring(digits, 1, 2), F.substring(digits, 3, 3)),

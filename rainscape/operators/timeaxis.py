@@ -26,6 +26,18 @@ def step_number(ts: Column, step_seconds: int = DEFAULT_STEP_SECONDS) -> Column:
     return F.floor((days * DAY_SECONDS + seconds_of_day(ts)) / F.lit(step_seconds))
 
 
+def microseconds(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 to a zone-free time, whatever the session's time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    fraction = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint") % 1_000_000
+    return (days * DAY_SECONDS + seconds_of_day(ts)) * 1_000_000 + fraction
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour of a zone-free time (``date_trunc`` would follow the session's zone)."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def on_step_grid(ts: Column, step_seconds: int = DEFAULT_STEP_SECONDS) -> Column:
     """Time lies exactly on the step grid counted from midnight."""
     return (seconds_of_day(ts) % step_seconds) == 0
@@ -110,7 +122,7 @@ def fill_axis(
 
 def period_start(ts: Column, freq: str = "month") -> Column:
     """Start of the calendar period holding ``ts``: months, or half months (1st and 15th)."""
-    month = F.date_trunc("month", ts).cast("timestamp_ntz")
+    month = F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")
     if freq == "month":
         return month
     if freq == "half_month":

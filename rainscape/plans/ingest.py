@@ -70,9 +70,12 @@ def error_class(parsed: DataFrame) -> F.Column:
 
 
 def quarantine(parsed_current: DataFrame) -> DataFrame:
-    """Scan members that cannot be ingested: ``bad_name``, ``unreadable`` or ``bad_text``."""
+    """Scan members that cannot be ingested: ``bad_name``, ``unreadable`` or ``bad_text``.
+
+    An archive that could not be opened, a row without a member, counts as unreadable.
+    """
     return (
-        parsed_current.where(F.col("is_scan"))
+        parsed_current.where(F.coalesce(F.col("is_scan"), F.lit(True)))
         .withColumn("error_class", error_class(parsed_current))
         .where(F.col("error_class").isNotNull())
         .select(

@@ -46,9 +46,8 @@ def scan_members(spark: SparkSession, folder: str, start_year: int = 2016) -> Da
 def scan_header_map(spark: SparkSession, folder: str) -> DataFrame:
     """Header of every scan member as a key-value map (NULL when unreadable)."""
     sf = S.scan_files(spark, folder)
-    return sf.where(N.is_scan_member(F.col("member"))).select(
-        "file_id", H.header_map(F.col("content")).alias("header")
-    )
+    scans = sf.where(N.is_scan_member(F.col("member"))).select("file_id", "content")
+    return H.with_header_fields(scans, "content", map_column="header").select("file_id", "header")
 
 
 def scan_name_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +128,7 @@ QUARANTINE_REPORT_SQL = "WITH " + I.CURRENT_MEMBERS_SQL.replace("{source}", "sca
 classified AS (
     SELECT *, CASE WHEN NOT name_ok THEN 'bad_name'
                    WHEN header_status <> 'ok' THEN header_status END AS error_class
-    FROM parsed WHERE is_scan
+    FROM parsed WHERE is_scan IS DISTINCT FROM false
 )
 SELECT file_id, archive, member, """ + I.ARCHIVE_DAY_SQL + """ AS day, error_class
 FROM classified WHERE error_class IS NOT NULL"""

@@ -21,13 +21,10 @@ def outage_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_scans(spark: SparkSession, folder: str, late_hours: int = 24) -> DataFrame:
     """Chosen scans per product day, how many landed over ``late_hours`` after their time."""
-    archive = open_archive(spark, folder)
-    landed = archive.scan_files.select("file_id", "landed_at")
-    scans = archive.chosen.join(landed, "file_id")
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("time"), F.col("landed_at"))
+    scans = I.chosen_scans(S.scan_files(spark, folder))
     return (
-        scans.withColumn("_delay", delay_us)
-        .groupBy("product", "day")
+        scans.withColumn("_delay", T.microseconds(F.col("landed_at")) - T.microseconds(F.col("time")))
+        .groupBy("product", F.to_date("time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_scans"),
             F.count_if(F.col("_delay") > F.lit(late_hours * 3600 * 1_000_000)).alias("n_late"),

@@ -14,17 +14,20 @@ reader produces the ``scan_files`` table that every ingest job starts from:
   gives the same ids and a redelivery gets new ones.
 
 A file that is not a readable ZIP yields no members and one row with a NULL
-member, so it can be quarantined downstream instead of failing the job.
+member, and a damaged member keeps its name with NULL content: both are
+quarantined downstream as unreadable instead of failing the job.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # archive path relative to the landing root: <yyyy>/<yyddd>/<file>.zip
@@ -33,21 +36,39 @@ RELATIVE_ARCHIVE = r"([0-9]{4}/[0-9]{5}/[^/]+\.zip)$"
 MEMBER_ROWS_SCHEMA = "archive string, member string, landed_at timestamp_ntz, content binary"
 
 
+# what reading a broken, encrypted or unknown ZIP archive or member raises
+DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError)
+
+
+def _content(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | None:
+    try:
+        return zf.read(info)
+    except DAMAGED:
+        return None
+
+
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Unpack every archive of every batch into member rows."""
     for batch in batches:
         rows = []
         for archive, landed_at, data in zip(batch["archive"], batch["landed_at"], batch["content"]):
             try:
-                with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                    for info in zf.infolist():
-                        if not info.is_dir():
-                            rows.append((archive, info.filename, landed_at, zf.read(info)))
-            except (zipfile.BadZipFile, OSError, EOFError):
+                zf = zipfile.ZipFile(io.BytesIO(data))
+            except DAMAGED:
                 rows.append((archive, None, landed_at, None))
+                continue
+            for info in zf.infolist():
+                if not info.is_dir():
+                    rows.append((archive, info.filename, landed_at, _content(zf, info)))
         yield pd.DataFrame(rows, columns=["archive", "member", "landed_at", "content"])
 
 
+def _utc(instant: Column) -> Column:
+    """An instant as zone-free UTC time, the same in every session time zone."""
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def read_archives(spark: SparkSession, root: str, start_year: int = 2016) -> DataFrame:
     """Members of the daily ZIP archives under ``root`` from ``start_year`` on.
 
@@ -64,7 +85,7 @@ def read_archives(spark: SparkSession, root: str, start_year: int = 2016) -> Dat
     year = F.substring_index(archive, "/", 1).try_cast("int")
     listed = files.select(
         archive.alias("archive"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        _utc(F.col("modificationTime")).alias("landed_at"),
         "content",
     ).where((F.col("archive") != "") & (year >= start_year))
     members = listed.mapInPandas(_members, MEMBER_ROWS_SCHEMA)

@@ -17,12 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CATALOG_COLUMNS = [
-    "product", "first_day", "last_day", "grid_rows", "grid_cols", "corner_x_km",
-    "corner_y_km", "pixel_m", "units", "step_seconds", "description",
-]
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
