@@ -3,22 +3,20 @@
 Scan members arrive as Parquet files in a landing folder, in landing order.
 Each micro-batch (``foreachBatch``):
 
-1. appends its members to the *seen* table, partitioned by archive and batch
-   id, and the (archive, product, day) of its dated scans to a small *reach*
-   index partitioned by batch id — a replayed batch after a restart rewrites
-   the same partitions, so no member is lost or counted twice;
-2. finds the product days it touches from the index: the days of its scans,
-   and every day of an archive it redelivers (a new delivery replaces the
-   whole archive);
-3. rebuilds those product days from the seen members of the archives that
-   can reach them (found in the index; the archive partitioning prunes the
-   read of seen members to those archives), with the batch rules of the
-   frame build;
+1. parses its members once and appends them, without their content, to the
+   *seen* table, partitioned by scan day and batch id; a small *reach* index
+   keeps which product days each delivery of an archive holds.  A batch replayed
+   after a restart rewrites the same partitions, so no member is lost or
+   counted twice;
+2. finds the product days it touches from the index: every day that any
+   delivery of its archives reaches (a new delivery replaces the whole archive);
+3. rebuilds those product days from the seen scans of their dates alone, with
+   the batch rules of the frame build;
 4. replaces them in the frame table (partitioned by product and day, dynamic
    partition overwrite) and writes the batch's bad members to quarantine.
 
-No step reads all seen members: the index holds one row per archive and
-scan day, and member contents are read only for the archives being rebuilt.
+A product day that a redelivery leaves without scans is replaced by one row
+without a time, which :func:`read_frames` leaves out: no folder is ever deleted.
 
 The checkpoint location keeps the stream's progress; the frame table after
 the last batch equals the batch build over all members.
@@ -28,41 +26,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
-)
 
-from rainscape.functions import names as N
 from rainscape.plans import ingest as I
-from rainscape.session import scratch_path
+from rainscape.session import scratch_path, written
 from rainscape.sinks.stores import write_frames
 
-MEMBER_SCHEMA = StructType([
-    StructField("file_id", LongType()),
-    StructField("archive", StringType()),
-    StructField("member", StringType()),
-    StructField("landed_at", TimestampNTZType()),
-    StructField("content", BinaryType()),
-])
+MEMBER_SCHEMA = "file_id long, archive string, member string, landed_at timestamp_ntz, content binary"
 # Stored tables, read back with fixed types so partition values are never re-typed.
-SEEN_SCHEMA = StructType([*MEMBER_SCHEMA.fields, StructField("batch", IntegerType())])
-REACH_SCHEMA = StructType([
-    StructField("archive", StringType()),
-    StructField("product", StringType()),
-    StructField("day", DateType()),
-    StructField("batch", IntegerType()),
-])
-
-
-def _scan_days(members: DataFrame) -> DataFrame:
-    """(archive, product, day) of every dated scan member."""
-    t = N.scan_time(F.col("member"))
-    return members.where(N.is_scan_member(F.col("member")) & t.isNotNull()).select(
-        "archive", N.scan_product(F.col("member")).alias("product"), F.to_date(t).alias("day")
-    )
+SEEN_SCHEMA = (
+    "file_id long, archive string, member string, landed_at timestamp_ntz, product string, time timestamp_ntz,"
+    " availability string, is_scan boolean, name_ok boolean, header_status string, radar_names string,"
+    " radar_quality string, letters int, day date, batch int"
+)
+REACH_SCHEMA = "archive string, landed_at timestamp_ntz, product string, day date, batch int"
+FRAMES_SCHEMA = (
+    "time timestamp_ntz, file_id long, radar_availability string, radar_names string, radar_quality string,"
+    " filled boolean, product string, day date"
+)
 
 
-def _write_batch_partitions(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...]) -> None:
+def _write_batch_partitions(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     (
         df.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
@@ -72,23 +55,46 @@ def _write_batch_partitions(df: DataFrame, path: str, batch_id: int, by: tuple[s
     )
 
 
+def read_frames(spark: SparkSession, frames_path: str) -> DataFrame:
+    """The frame table that the stream keeps."""
+    stored = spark.read.schema(FRAMES_SCHEMA).parquet(frames_path)
+    return stored.where(F.col("time").isNotNull()).select(*I.FRAME_COLUMNS)
+
+
 def process_batch(batch: DataFrame, batch_id: int, seen_path: str, frames_path: str, quarantine_path: str) -> None:
     spark = batch.sparkSession
     reach_path = f"{seen_path.rstrip('/')}-reach"
-    _write_batch_partitions(batch, seen_path, batch_id, ("archive",))
-    _write_batch_partitions(_scan_days(batch).distinct(), reach_path, batch_id, ())
-    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).select(*MEMBER_SCHEMA.fieldNames())
-    reach = spark.read.schema(REACH_SCHEMA).parquet(reach_path).select("archive", "product", "day")
-    archives = batch.select("archive").distinct()
-    # every day any delivery of a touched archive reaches
-    touched = reach.join(archives, "archive", "left_semi").select("product", "day").distinct()
-    # members that can reach a touched day: all members of archives with a scan on it
-    reaching = reach.join(touched, ["product", "day"], "left_semi").select("archive").distinct()
-    members = seen.join(reaching, "archive", "left_semi")
-    frames = I.build_frames(members).join(touched, ["product", "day"], "left_semi")
-    write_frames(frames, frames_path)
-    bad = I.quarantine(I.latest_delivery(I.parse_members(members.join(archives, "archive", "left_semi"))))
-    _write_batch_partitions(bad, quarantine_path, batch_id, ())
+    parsed = I.parse_members(batch).withColumn("day", F.to_date("time"))
+    _write_batch_partitions(parsed.repartition("day"), seen_path, batch_id, ("day",))
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+    new = seen.where(F.col("batch") == batch_id)
+    dated = F.col("is_scan") & F.col("day").isNotNull()
+    reached = new.select(
+        "archive", "landed_at", F.when(dated, F.col("product")).alias("product"), F.when(dated, F.col("day")).alias("day")
+    )
+    _write_batch_partitions(reached.distinct(), reach_path, batch_id)
+
+    reach = spark.read.schema(REACH_SCHEMA).parquet(reach_path)
+    latest = reach.groupBy("archive").agg(F.max("landed_at").alias("landed_at"))
+    touched = written(
+        reach.where(F.col("day").isNotNull())
+        .join(new.select("archive").distinct(), "archive", "left_semi")
+        .select("product", "day").distinct(),
+        "touched-days",
+    )
+    # calendar dates, never more than the archive's age in days: they prune the folders to read
+    dates = [r.day for r in touched.select("day").distinct().collect()]
+    current = (
+        seen.where(F.col("day").isin(dates))
+        .join(touched, ["product", "day"], "left_semi")
+        .join(latest, ["archive", "landed_at"], "left_semi")
+    )
+    frames = I.frames_from_chosen(written(I.choose_scans(I.readable_scans(current)), "chosen-scans"))
+    emptied = touched.join(frames.select("product", "day").distinct(), ["product", "day"], "left_anti")
+    write_frames(frames.unionByName(emptied, allowMissingColumns=True), frames_path)
+    _write_batch_partitions(
+        I.quarantine(new.join(latest, ["archive", "landed_at"], "left_semi")), quarantine_path, batch_id
+    )
 
 
 def run_frame_stream(
@@ -124,4 +130,4 @@ def stream_frames(spark: SparkSession, source_dir: str) -> DataFrame:
     run_frame_stream(
         spark, source_dir, frames_path, f"{base}/seen", f"{base}/quarantine", f"{base}/checkpoint"
     )
-    return spark.read.parquet(frames_path).select(*I.FRAME_COLUMNS)
+    return read_frames(spark, frames_path)
