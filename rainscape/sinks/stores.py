@@ -3,6 +3,8 @@
 * daily frame store — partitioned by product and day, written with dynamic
   partition overwrite, so a rerun or an incremental run replaces exactly the
   product days it writes;
+* daily archive — frames, pixels and quarantined members by product and day;
+  a run adds only the days that are not there yet;
 * time-major store — quantised 16-bit codes, partitioned by day, each file
   sorted by (time, i, j); range partitioning on (day, time) spreads a storm
   day over several tasks instead of one;
@@ -18,17 +20,19 @@ written store back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rainscape.functions import codec as C
+from rainscape.functions import names as N
 from rainscape.operators.timeaxis import periods
 from rainscape.plans import ingest as I
 from rainscape.plans.field import open_archive
 from rainscape.plans.rainfall import monthly_series
-from rainscape.session import scratch_path
+from rainscape.session import scratch_path, written
 from rainscape.sources import tables as S
 
 FRAME_STORE_COLUMNS = [*I.FRAME_COLUMNS]
@@ -75,20 +79,85 @@ def build_new_days(spark: SparkSession, scan_files: DataFrame, path: str, run: i
     write_frames(new, path, {"run": run})
 
 
-def incremental_new_days(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2021, 7, 1)) -> DataFrame:
+def incremental_new_days(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2021, 7, 1), store: str | None = None
+) -> DataFrame:
     """Two frame builds: rows landed before ``cutoff``, then all rows, skipping written days.
 
     The existing days of the second run come from the written store, and
-    every write replaces only its own product-day partitions, so a restarted
-    run writes the same table.
+    every write replaces only its own product-day partitions, so a run that is
+    started again with the same ``store`` finishes the same table.  Without a
+    ``store`` a new one is made.
     """
-    path = scratch_path(spark, "frames-incremental")
+    path = store or scratch_path(spark, "frames-incremental")
     members = S.scan_files(spark, folder)
-    build_new_days(spark, members.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")), path, 1)
+    build_new_days(spark, members.where(F.col("landed_at") < F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")), path, 1)
     build_new_days(spark, members, path, 2)
     return spark.read.parquet(path).select(*FRAME_STORE_COLUMNS, F.col("run").cast("int"))
 
 
+# ---- daily archive: frames, pixels and quarantine ------------------------------
+
+PIXEL_STORE_SCHEMA = "time timestamp_ntz, i int, j int, precip double, mask tinyint, product string, day date"
+QUARANTINE_SCHEMA = "file_id long, archive string, member string, error_class string, product string, day date"
+
+
+def _write_days(rows: DataFrame, path: str) -> None:
+    """Write sorted rows by (product, day), replacing only the product days they hold."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("product", "day").parquet(path)
+
+
+def build_daily_archive(scan_files: DataFrame, rain_cells: DataFrame, path: str) -> DataFrame:
+    """Add the product days not yet in the archive at ``path``; return the archive's log.
+
+    ``pixels``, ``quarantine`` and ``frames`` are written below ``path`` by product
+    and day.  Frames come last: a product day is done once they are there, so
+    a stopped run leaves only days that the next one builds again, and days
+    that are done never change.  Pixels are spread over tasks by time, so a storm
+    day is no task's sole burden.
+    """
+    spark = scan_files.sparkSession
+    parsed = written(I.latest_delivery(I.parse_members(scan_files)), "parsed-members")
+    frames = I.frames_from_chosen(written(I.choose_scans(I.readable_scans(parsed)), "chosen-scans"))
+    done = written(written_days(spark, f"{path}/frames"), "written-days")
+    new = written(frames.join(done, ["product", "day"], "left_anti"), "new-frames")
+
+    order = ["product", "day", "time"]
+    pixels = I.build_pixels(new, rain_cells).repartitionByRange(_target_partitions(spark), *order)
+    _write_days(pixels.sortWithinPartitions(*order, "i", "j"), f"{path}/pixels")
+    bad = I.quarantine(parsed).withColumn("product", F.substring(N.archive_file_name(F.col("archive")), 1, 3))
+    _write_days(bad.join(done, ["product", "day"], "left_anti").repartition("product", "day"), f"{path}/quarantine")
+    write_frames(new, f"{path}/frames")
+    return archive_log(spark, path)
+
+
+def archive_log(spark: SparkSession, path: str) -> DataFrame:
+    """Scans, gaps, pixels and quarantined members of every product day of a daily archive."""
+    def stored(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{path}/{name}")
+
+    counts = {
+        "n_scans": stored("frames", "filled boolean, product string, day date").where(~F.col("filled")),
+        "n_gaps": stored("frames", "filled boolean, product string, day date").where("filled"),
+        "n_pixels": stored("pixels", PIXEL_STORE_SCHEMA),
+        "n_quarantined": stored("quarantine", QUARANTINE_SCHEMA),
+    }
+    parts = [
+        rows.groupBy("product", "day").agg(F.count(F.lit(1)).alias("_n")).withColumn("_of", F.lit(name))
+        for name, rows in counts.items()
+    ]
+    log = functools.reduce(DataFrame.unionByName, parts).groupBy("product", "day").agg(*[
+        F.coalesce(F.sum(F.when(F.col("_of") == name, F.col("_n"))), F.lit(0)).cast("bigint").alias(name) for name in counts
+    ])
+    return log.withColumn("written", F.col("n_scans") > 0)
+
+
+def daily_archive_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Build the archive of frames, pixels and quarantined scans by day (a new one without ``store``); return its log."""
+    path = store or scratch_path(spark, "daily-archive")
+    return build_daily_archive(S.scan_files(spark, folder), S.rain_cells(spark, folder), path)
+
+
 # ---- time-major store -------------------------------------------------------
 
 
@@ -198,3 +267,18 @@ SELECT *, 1 AS run FROM run1
 UNION ALL
 SELECT *, 2 AS run FROM run2
 WHERE (product, day) NOT IN (SELECT DISTINCT product, day FROM run1)"""
+
+
+DAILY_ARCHIVE_BUILD_SQL = "WITH " + I.FRAMES_CTES_SQL + "," + I.PIXELS_CTE_SQL + """,
+bad AS (
+    SELECT left(regexp_extract(archive, '[^/]*$'), 3) AS product, """ + I.ARCHIVE_DAY_SQL + """ AS day
+    FROM parsed WHERE is_scan IS DISTINCT FROM false AND (NOT name_ok OR header_status <> 'ok')
+),
+counted AS (
+    SELECT product, day, 1 - filled::INT AS scan, filled::INT AS gap, 0 AS pixel, 0 AS bad FROM frames
+    UNION ALL SELECT product, day, 0, 0, 1, 0 FROM pixels
+    UNION ALL SELECT product, day, 0, 0, 0, 1 FROM bad
+)
+SELECT product, day, CAST(sum(scan) AS BIGINT) AS n_scans, CAST(sum(gap) AS BIGINT) AS n_gaps,
+       CAST(sum(pixel) AS BIGINT) AS n_pixels, CAST(sum(bad) AS BIGINT) AS n_quarantined, sum(scan) > 0 AS written
+FROM counted GROUP BY product, day"""

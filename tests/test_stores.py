@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rainscape.functions import geo
 from rainscape.operators import labelling, timeaxis
+from rainscape.plans import ingest as I
 from rainscape.sinks import stores
+from rainscape.sources import tables as S
 
 
 def axis(spark, start: str, end: str):
@@ -84,3 +86,41 @@ def test_falling_range_excludes_its_stop(spark):
     values = spark.createDataFrame([(float(v),) for v in (1, 2, 3)], "v double")
     assert values.where(geo.between_coords(F.col("v"), 3, 1)).count() == 2
     assert values.where(geo.between_coords(F.col("v"), 1, 3)).count() == 3
+
+
+def test_a_stopped_daily_build_is_finished_in_its_store(spark, sf0001, tmp_path):
+    """A store that holds only the earlier deliveries' days gets the others; a further run changes nothing."""
+    members, cells = S.scan_files(spark, sf0001), S.rain_cells(spark, sf0001)
+    whole, store = f"{tmp_path}/whole", f"{tmp_path}/store"
+    log = sorted(stores.build_daily_archive(members, cells, whole).collect(), key=str)
+    half = I.frames_from_chosen(I.chosen_scans(members))
+    days = sorted({r.day for r in half.select("day").distinct().collect()})
+    stores.write_frames(half.where(F.col("day") <= days[0]), f"{store}/frames")
+    stores._write_days(I.build_pixels(half.where(F.col("day") <= days[0]), cells), f"{store}/pixels")
+    stores.build_daily_archive(members, cells, store)
+
+    def rows(path):
+        return {
+            name: sorted(spark.read.parquet(f"{path}/{name}").collect(), key=str) for name in ("frames", "pixels")
+        }
+
+    assert rows(store) == rows(whole)
+    assert sorted(stores.build_daily_archive(members, cells, whole).collect(), key=str) == log
+    assert rows(store) == rows(whole)
+
+
+def test_times_do_not_follow_the_session_zone(spark):
+    """Hours, months and delays stay the same across a spring clock change of the session's zone."""
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2021-03-28 02:30:00' AS a, TIMESTAMP_NTZ '2021-03-29 03:00:00.25' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Europe/Zurich"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            a, b = F.col("a"), F.col("b")
+            found = times.select(
+                timeaxis.hour_start(a).cast("string"), timeaxis.period_start(a).cast("string"),
+                timeaxis.microseconds(b) - timeaxis.microseconds(a),
+            ).first()
+            assert tuple(found) == ("2021-03-28 02:00:00", "2021-03-01 00:00:00", 88_200_250_000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
