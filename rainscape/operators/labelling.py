@@ -6,7 +6,7 @@ in one place:
 1. **runs** — pixels of one frame row are cut into maximal horizontal runs by a
    gaps-and-islands window (partitioned by frame and row, so a window
    partition holds at most one grid row).  A run is identified by its first
-   pixel, encoded as ``i << 20 | j0`` — a number that sorts like the raster
+   pixel, encoded as ``i << 32 | j0`` — a number that sorts like the raster
    index ``i * W + j0``.
 2. **edges** — a run touches a run of the next row when their column spans,
    widened by one for diagonals, overlap.  Candidate pairs come from an
@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainscape.session import written as _written
+from rainscape.session import remove_scratch, write_scratch, written
 
 # row and column of a node id: 32 bits each, as much as their columns hold
 NODE_SHIFT = 32
@@ -89,29 +89,30 @@ def runs_of(pixel_run: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def touching_runs(above: DataFrame, below: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
+    """Pairs of runs with equal ``keys`` whose columns overlap or touch diagonally.
+
+    Both sides hold ``keys, node, j0, j1``; output: ``keys, a, b`` (nodes), with
+    a pair once for each block of columns that its runs share.
+    """
+    def blocks(lo: Column, hi: Column) -> Column:
+        return F.explode(F.sequence(F.floor(lo / block), F.floor(hi / block)))
+
+    upper = above.select(
+        *keys, F.col("node").alias("a"), (F.col("j0") - 1).alias("lo"), (F.col("j1") + 1).alias("hi")
+    ).withColumn("_blk", blocks(F.col("lo"), F.col("hi")))
+    lower = below.select(
+        *keys, F.col("node").alias("b"), F.col("j0").alias("b0"), F.col("j1").alias("b1")
+    ).withColumn("_blk", blocks(F.col("b0"), F.col("b1")))
+    return upper.join(lower, [*keys, "_blk"]).where(
+        (F.col("b0") <= F.col("hi")) & (F.col("b1") >= F.col("lo"))
+    ).select(*keys, "a", "b")
+
+
 def run_edges(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
     """Undirected edges between 8-connected runs of adjacent rows, as ``keys, big, small``."""
-    keys = list(keys)
-    upper = runs.select(
-        *keys,
-        (F.col("i") + 1).alias("_row"),
-        F.col("node").alias("a"),
-        (F.col("j0") - 1).alias("lo"),
-        (F.col("j1") + 1).alias("hi"),
-    ).withColumn(
-        "_blk", F.explode(F.sequence(F.floor(F.col("lo") / block), F.floor(F.col("hi") / block)))
-    )
-    lower = runs.select(
-        *keys,
-        F.col("i").alias("_row"),
-        F.col("node").alias("b"),
-        F.col("j0").alias("b0"),
-        F.col("j1").alias("b1"),
-    ).withColumn(
-        "_blk", F.explode(F.sequence(F.floor(F.col("b0") / block), F.floor(F.col("b1") / block)))
-    )
-    pairs = upper.join(lower, [*keys, "_row", "_blk"]).where(
-        (F.col("b0") <= F.col("hi")) & (F.col("b1") >= F.col("lo"))
+    pairs = touching_runs(
+        runs.withColumn("_row", F.col("i") + 1), runs.withColumn("_row", F.col("i")), [*keys, "_row"], block
     )
     # a < b always: the upper run starts on an earlier row
     return pairs.select(*keys, F.col("b").alias("big"), F.col("a").alias("small")).distinct()
@@ -147,17 +148,28 @@ def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
     return fanout.unionByName(chained).limit(1).count() == 0
 
 
-def component_roots(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
-    """Root (smallest run node) of every run: ``keys, node, root``.
+def star_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Smallest node of the component of every node but the smallest itself: ``keys, node, root``.
 
-    Each round's edge set is written to the checkpoint folder and read back
-    before its star check: one job per round plus one existence check.
+    ``edges`` holds distinct ``keys, big, small``.  Each round's edge set is written
+    to the checkpoint folder and read back before its star check; the round
+    before it is removed then.
     """
     keys = list(keys)
-    edges = _written(run_edges(runs, keys, block), "cc-edges")
+    spark = edges.sparkSession
+    path = write_scratch(edges, "cc-edges")
+    edges = spark.read.schema(edges.schema).parquet(path)
     while not _is_star_forest(edges, keys):
-        edges = _written(_small_star(_large_star(edges, keys), keys), "cc-edges")
-    star = edges.select(*keys, F.col("big").alias("node"), F.col("small").alias("root"))
+        following = write_scratch(_small_star(_large_star(edges, keys), keys), "cc-edges")
+        remove_scratch(spark, path)
+        path, edges = following, spark.read.schema(edges.schema).parquet(following)
+    return edges.select(*keys, F.col("big").alias("node"), F.col("small").alias("root"))
+
+
+def component_roots(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
+    """Root (smallest run node) of every run: ``keys, node, root``."""
+    keys = list(keys)
+    star = star_roots(run_edges(runs, keys, block), keys)
     return (
         runs.select(*keys, "node")
         .join(star, [*keys, "node"], "left")
@@ -178,7 +190,7 @@ def label_pixels(
     input lineage runs once however many rounds follow.
     """
     keys = list(keys)
-    pr = _written(pixel_runs(pixels, keys, carry), "cc-pixel-runs")
+    pr = written(pixel_runs(pixels, keys, carry), "cc-pixel-runs")
     runs = runs_of(pr, keys)
     roots = component_roots(runs, keys, block)
     return pr.join(roots, [*keys, "node"]).select(

@@ -190,24 +190,25 @@ def tile_centres(
     return t.select(*tile_key, row.alias("row"), col.alias("col"))
 
 
-def windows(centres: DataFrame, grids: DataFrame, p_rows: int, p_cols: int) -> DataFrame:
+def windows(centres: DataFrame, grids: DataFrame, p_rows: int, p_cols: int, clip: bool = False) -> DataFrame:
     """``p_rows x p_cols`` window around each centre, shifted to stay inside the grid.
 
     ``r0 = clamp(row - (p div 2 - 1), 0, H - p)``; the tile bounds are
     replaced by the window bounds.  ``grids`` holds ``product, grid_rows,
-    grid_cols``; a grid smaller than the window is rejected before the job runs.
+    grid_cols``; a grid smaller than the window is rejected before the job runs,
+    or with ``clip`` its short side is taken whole.
     """
     small = grids.where((F.col("grid_rows") < p_rows) | (F.col("grid_cols") < p_cols))
-    if small.limit(1).count() > 0:
+    if not clip and small.limit(1).count() > 0:
         raise ValueError("patch size is larger than a product grid")
     c = centres.drop("r0", "r1", "c0", "c1").join(grids, "product")
-    r0 = F.least(F.greatest(F.col("row") - (p_rows // 2 - 1), F.lit(0)), F.col("grid_rows") - p_rows)
-    c0 = F.least(F.greatest(F.col("col") - (p_cols // 2 - 1), F.lit(0)), F.col("grid_cols") - p_cols)
+    r0 = F.greatest(F.least(F.col("row") - (p_rows // 2 - 1), F.col("grid_rows") - p_rows), F.lit(0))
+    c0 = F.greatest(F.least(F.col("col") - (p_cols // 2 - 1), F.col("grid_cols") - p_cols), F.lit(0))
     return (
         c.withColumn("r0", r0.cast("int"))
         .withColumn("c0", c0.cast("int"))
-        .withColumn("r1", (F.col("r0") + p_rows).cast("int"))
-        .withColumn("c1", (F.col("c0") + p_cols).cast("int"))
+        .withColumn("r1", F.least(F.col("r0") + p_rows, F.col("grid_rows")).cast("int"))
+        .withColumn("c1", F.least(F.col("c0") + p_cols, F.col("grid_cols")).cast("int"))
         .drop("grid_rows", "grid_cols")
     )
 
@@ -253,7 +254,7 @@ def window_stats(win: DataFrame, listed: DataFrame, p_rows: int, p_cols: int, ke
         F.count_if(v >= 20).alias("area_ge_20"),
         F.count_if(v >= 0.1).alias("_wet"),
     )
-    area = F.lit(p_rows * p_cols).cast("bigint")
+    area = ((F.col("r1") - F.col("r0")) * (F.col("c1") - F.col("c0"))).cast("bigint")
     n_listed = F.coalesce(F.col("_n_listed"), F.lit(0))
     zeros = area - n_listed
     zero = F.when(zeros > 0, F.lit(0.0))
@@ -297,3 +298,12 @@ def decode_upper_left(key: Column) -> tuple[Column, Column]:
     """Row and column from the first two ``-``-separated parts of a key."""
     parts = F.split(key, "-")
     return parts.getItem(0).try_cast("int"), parts.getItem(1).try_cast("int")
+
+
+def decode_upper_lefts(keys: Column) -> Column:
+    """Array of ``(row, col)`` pairs of an array of corner keys, in the same order."""
+    def pair(key: Column) -> Column:
+        row, col = decode_upper_left(key)
+        return F.struct(row.alias("row"), col.alias("col"))
+
+    return F.transform(keys, pair)

@@ -200,7 +200,7 @@ counts AS (
 ),
 ranked AS (
     SELECT *, CAST(row_number() OVER (PARTITION BY product, time ORDER BY area DESC, area_id DESC) AS INTEGER) AS label
-    FROM counts
+    FROM counts WHERE area >= 1
 ),
 labels AS (
     SELECT a.product, a.time, a.i, a.j, r.label, r.area, r.area_id

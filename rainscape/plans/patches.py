@@ -8,7 +8,7 @@ the parameters of each published table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class PatchParams:
     cols: int = 8
     centered_on: str = "max"
     mask_value: float = 0.0
+    clip: bool = False  # take a grid side shorter than the patch whole instead of failing
 
 
 def labelled(archive: Archive, prm: PatchParams) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +53,7 @@ def extract_patches(archive: Archive, prm: PatchParams = PatchParams()) -> DataF
     """
     labels, box = labelled(archive, prm)
     centres = P.tile_centres(labels, box, prm.rows, prm.cols, prm.centered_on, prm.mask_value)
-    win = P.windows(centres, archive.grids, prm.rows, prm.cols)
+    win = P.windows(centres, archive.grids, prm.rows, prm.cols, prm.clip)
     return win.join(box.select("file_id", "label", "area_id"), ["file_id", "label"])
 
 
@@ -185,6 +186,13 @@ def patch_info(spark: SparkSession, folder: str) -> DataFrame:
     return s.select(*OUT_KEY, "r0", "r1", "c0", "c1", *P.STAT_COLUMNS, "upper_left_idx")
 
 
+def patch_info_min_area(spark: SparkSession, folder: str, min_area: int = 5, size: int = 16) -> DataFrame:
+    """As ``patch_info``, with larger patches and without areas of fewer than ``min_area`` pixels."""
+    prm = replace(MASS, min_area=min_area, rows=size, cols=size, clip=True)
+    s = patch_statistics(open_archive(spark, folder), prm)
+    return s.select(*OUT_KEY, "r0", "r1", "c0", "c1", *P.STAT_COLUMNS, "upper_left_idx")
+
+
 # statistic names of the column-oriented JSON document, in the order they are written
 JSON_NAMES = [
     ("Max", "max"), ("Min", "min"), ("Mean", "mean"), ("Sum", "sum"),
@@ -227,6 +235,25 @@ def patch_json(spark: SparkSession, folder: str) -> DataFrame:
     return patches_to_json(archive.chosen, patch_statistics(archive, MASS))
 
 
+def corners_of_documents(docs: DataFrame) -> DataFrame:
+    """Upper-left corners of all patches of each JSON document, by patch position.
+
+    Adds ``corners`` (array of row and column) and ``n_patches`` to the columns
+    of ``docs`` but ``doc``; an empty document has an empty list.
+    """
+    keys = F.from_json("doc", "upper_left_idx map<string,string>")["upper_left_idx"]
+    entries = F.transform(F.map_entries(keys), lambda e: F.struct(e["key"].cast("int").alias("at"), e["value"].alias("key")))
+    ordered = F.coalesce(F.array_sort(entries)["key"], F.array().cast("array<string>"))
+    return docs.select(
+        *[c for c in docs.columns if c != "doc"], P.decode_upper_lefts(ordered).alias("corners")
+    ).withColumn("n_patches", F.size("corners"))
+
+
+def patch_json_corners(spark: SparkSession, folder: str) -> DataFrame:
+    """Corners of each chosen frame's patches, read back from its JSON document."""
+    return corners_of_documents(patch_json(spark, folder))
+
+
 def upper_left_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Text key of every default patch's upper-left corner and its decoded row and column."""
     win = extract_patches(open_archive(spark, folder), MAX_TILE)
@@ -248,23 +275,22 @@ def patch_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# SQL twins (DuckDB) of the tile and patch jobs, used by the tests.  Patch
-# size 8; ``{centre}`` in the templates picks the centre rule.
+# SQL twins (DuckDB) of the tile and patch jobs, used by the tests.
 # ---------------------------------------------------------------------------
 
 TILES_CTES_SQL = O.AREAS_CTES_SQL + """,
 row_pieces AS (
     SELECT product, time, label, r0, r1, c0, c1,
-           CASE WHEN r1 - r0 <= 8 THEN 1 ELSE CAST(ceil((r1 - r0 - 1) / 8.0) AS INTEGER) END AS nr,
-           CASE WHEN c1 - c0 <= 8 THEN 1 ELSE CAST(ceil((c1 - c0 - 1) / 8.0) AS INTEGER) END AS nc
+           CASE WHEN r1 - r0 <= {size} THEN 1 ELSE CAST(ceil((r1 - r0 - 1) / {size}.0) AS INTEGER) END AS nr,
+           CASE WHEN c1 - c0 <= {size} THEN 1 ELSE CAST(ceil((c1 - c0 - 1) / {size}.0) AS INTEGER) END AS nc
     FROM boxes
 ),
 tiles AS (
     SELECT product, time, label, CAST(kr * nc + kc AS INTEGER) AS tile_seq,
-           CAST(r0 + kr * 8 AS INTEGER) AS r0,
-           CAST(CASE WHEN kr = nr - 1 THEN r1 ELSE r0 + (kr + 1) * 8 END AS INTEGER) AS r1,
-           CAST(c0 + kc * 8 AS INTEGER) AS c0,
-           CAST(CASE WHEN kc = nc - 1 THEN c1 ELSE c0 + (kc + 1) * 8 END AS INTEGER) AS c1
+           CAST(r0 + kr * {size} AS INTEGER) AS r0,
+           CAST(CASE WHEN kr = nr - 1 THEN r1 ELSE r0 + (kr + 1) * {size} END AS INTEGER) AS r1,
+           CAST(c0 + kc * {size} AS INTEGER) AS c0,
+           CAST(CASE WHEN kc = nc - 1 THEN c1 ELSE c0 + (kc + 1) * {size} END AS INTEGER) AS c1
     FROM (SELECT *, unnest(range(nr)) AS kr FROM row_pieces), LATERAL (SELECT unnest(range(nc)) AS kc)
 ),
 tile_pixels AS (
@@ -304,10 +330,10 @@ centres AS (
 ),
 windows AS (
     SELECT c.product, c.time, c.label, c.tile_seq, c.row, c.col,
-           CAST(least(greatest(c.row - 3, 0), g.grid_rows - 8) AS INTEGER) AS r0,
-           CAST(least(greatest(c.row - 3, 0), g.grid_rows - 8) + 8 AS INTEGER) AS r1,
-           CAST(least(greatest(c.col - 3, 0), g.grid_cols - 8) AS INTEGER) AS c0,
-           CAST(least(greatest(c.col - 3, 0), g.grid_cols - 8) + 8 AS INTEGER) AS c1
+           CAST(greatest(least(c.row - {before}, g.grid_rows - {size}), 0) AS INTEGER) AS r0,
+           CAST(least(greatest(least(c.row - {before}, g.grid_rows - {size}), 0) + {size}, g.grid_rows) AS INTEGER) AS r1,
+           CAST(greatest(least(c.col - {before}, g.grid_cols - {size}), 0) AS INTEGER) AS c0,
+           CAST(least(greatest(least(c.col - {before}, g.grid_cols - {size}), 0) + {size}, g.grid_cols) AS INTEGER) AS c1
     FROM centres c JOIN product_catalog g ON c.product = g.product
 ),
 window_pixels AS (
@@ -328,57 +354,75 @@ stats AS (
     FROM window_pixels GROUP BY product, time, label, tile_seq, r0, r1, c0, c1
 )"""
 
+
+def tiles_ctes_sql(centre: str, size: int = 8, min_area: int = 1) -> str:
+    """Tile, window and statistics CTEs of one centre rule, patch size and smallest area."""
+    sql = TILES_CTES_SQL.replace("FROM counts WHERE area >= 1", f"FROM counts WHERE area >= {min_area}")
+    return sql.replace("{centre}", centre).replace("{size}", str(size)).replace("{before}", str(size // 2 - 1))
+
+
 _STAT_COLUMNS_SQL = ("max, min, mean, sum, area_ge_1, area_ge_5, area_ge_20, dry_wet_area_ratio, "
                      "patch_area, has_nan, upper_left_idx")
 
-BOX_TILES_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+BOX_TILES_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, r0, r1, c0, c1 FROM tiles"""
 
-TILE_CENTRE_MAX_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+TILE_CENTRE_MAX_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, row, col FROM centres"""
 
-TILE_CENTRE_MIN_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "min") + """
+TILE_CENTRE_MIN_SQL = "WITH RECURSIVE " + tiles_ctes_sql("min") + """
 SELECT product, time, label, tile_seq, row, col FROM centres"""
 
-TILE_CENTRE_CENTROID_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "centroid") + """
+TILE_CENTRE_CENTROID_SQL = "WITH RECURSIVE " + tiles_ctes_sql("centroid") + """
 SELECT product, time, label, tile_seq, row, col FROM centres"""
 
-TILE_CENTRE_MASS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "center_of_mass") + """
+TILE_CENTRE_MASS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("center_of_mass") + """
 SELECT product, time, label, tile_seq, row, col FROM centres"""
 
-MASKED_TILES_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+MASKED_TILES_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT p.product, p.time, p.label, p.tile_seq, p.i, p.j, p.masked
 FROM tile_pixels p SEMI JOIN kept k
   ON p.product = k.product AND p.time = k.time AND p.label = k.label AND p.tile_seq = k.tile_seq"""
 
-PATCH_WINDOWS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+PATCH_WINDOWS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, row, col, r0, r1, c0, c1 FROM windows"""
 
-LABEL_PATCHES_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+LABEL_PATCHES_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT w.product, w.time, w.label, w.tile_seq, b.area_id, w.r0, w.r1, w.c0, w.c1
 FROM windows w JOIN boxes b ON w.product = b.product AND w.time = b.time AND w.label = b.label"""
 
-UPPER_LEFT_KEYS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+UPPER_LEFT_KEYS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, CAST(r0 AS VARCHAR) || '-' || CAST(c0 AS VARCHAR) AS key,
        r0 AS decoded_row, c0 AS decoded_col
 FROM windows"""
 
-PATCH_PIXELS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+PATCH_PIXELS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, i, j, value FROM window_pixels"""
 
-PATCH_STATS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+PATCH_STATS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, """ + _STAT_COLUMNS_SQL + """ FROM stats"""
 
-PATCH_CUSTOM_STATS_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "max") + """
+PATCH_CUSTOM_STATS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("max") + """
 SELECT product, time, label, tile_seq, CAST(count(value) AS BIGINT) AS n_valid, max(value) AS wettest,
        quantile_disc(value, 0.5) AS median_low, max(value) - min(value) AS spread
 FROM window_pixels GROUP BY product, time, label, tile_seq"""
 
-PATCH_INFO_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "center_of_mass") + """
+PATCH_INFO_SQL = "WITH RECURSIVE " + tiles_ctes_sql("center_of_mass") + """
 SELECT product, time, label, tile_seq, r0, r1, c0, c1, """ + _STAT_COLUMNS_SQL + """ FROM stats"""
 
-PATCH_DAILY_SUMMARY_SQL = "WITH RECURSIVE " + TILES_CTES_SQL.replace("{centre}", "center_of_mass") + """
+PATCH_DAILY_SUMMARY_SQL = "WITH RECURSIVE " + tiles_ctes_sql("center_of_mass") + """
 SELECT product, CAST(time AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_patches,
        CAST(count(DISTINCT time) AS BIGINT) AS n_frames, max(max) AS max_of_max, avg(mean) AS mean_of_mean,
        CAST(count(*) FILTER (WHERE has_nan) AS BIGINT) AS n_with_nan
 FROM stats GROUP BY product, CAST(time AS DATE)"""
+
+PATCH_INFO_MIN_AREA_SQL = "WITH RECURSIVE " + tiles_ctes_sql("center_of_mass", 16, 5) + """
+SELECT product, time, label, tile_seq, r0, r1, c0, c1, """ + _STAT_COLUMNS_SQL + """ FROM stats"""
+
+PATCH_JSON_CORNERS_SQL = "WITH RECURSIVE " + tiles_ctes_sql("center_of_mass") + """,
+corners AS (
+    SELECT product, time, list({'row': r0, 'col': c0} ORDER BY label, tile_seq) AS corners
+    FROM windows GROUP BY product, time
+)
+SELECT f.product, f.time, coalesce(c.corners, []) AS corners, CAST(len(coalesce(c.corners, [])) AS INTEGER) AS n_patches
+FROM frames f LEFT JOIN corners c ON f.product = c.product AND f.time = c.time WHERE NOT f.filled"""

@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_made: set[str] = set()  # scratch folders written by this process
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rainscape") -> SparkSession:
     """A local session with the settings the jobs are tuned for (AQE on, UI off, UTC)."""
     return (
@@ -61,12 +64,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def write_scratch(df: DataFrame, name: str) -> str:
+    """Write ``df`` as Parquet to a new folder below the session's checkpoint folder; return the folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    _made.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`write_scratch` made in this process and nothing reads any more."""
+    _made.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
 
     This cuts the lineage: what was computed once is not computed again, also
     not when an executor is lost, and later joins know the table's real size.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(write_scratch(df, name))

@@ -1,12 +1,13 @@
 """Readers of the raw archive tables.
 
-All four raw tables are Parquet files named ``<name>.parquet`` in one folder:
+All raw tables are Parquet files named ``<name>.parquet`` in one folder:
 
 * ``product_catalog`` — one row per radar product (grid size, corner, step).
 * ``archive_files``   — the landing-area listing of daily ZIP archives.
 * ``scan_files``      — one row per member of every delivered archive.
 * ``rain_cells``      — decoded pixel values of every readable scan member,
   sparse: only rainy (precip >= 0.1) or masked pixels are listed.
+* ``fresh_scans``     — newly received scan files, their payload not decoded yet.
 
 Readers only name the columns a job needs, so Parquet column pruning keeps the
 binary ``content`` column out of every scan that does not parse it.
@@ -68,3 +69,11 @@ def rain_cells(spark: SparkSession, folder: str) -> DataFrame:
         F.col("precip").cast("double"),
         F.col("mask").cast("tinyint"),
     )
+
+
+def fresh_scans(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fresh_scans").select(
+        F.col("scan_id").cast("bigint"),
+        F.col("member").cast("string"),
+        F.col("content").cast("binary"),
+    )
