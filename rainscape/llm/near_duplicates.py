@@ -161,8 +161,10 @@ def near_duplicates(
         ),
         "signatures",
     )
-    classes = signed.groupBy(*prints).agg(
-        F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")
+    # Written, like ``near`` below, so that Spark can split a large class's rows when they meet this table.
+    classes = written(
+        signed.groupBy(*prints).agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")),
+        "classes",
     )
     members = signed.select("doc_id", *prints).distinct().join(classes, prints).select("doc_id", "first", "copies")
     single = signed.join(classes, prints).where("doc_id = first").select("doc_id", "n_grams", "copies", "keys").dropDuplicates(["doc_id"])
@@ -197,7 +199,10 @@ def near_duplicates(
     )
     roots = components(found.select(F.col("doc_id").alias("a"), F.col("near").alias("b")))
     totals = found.groupBy("doc_id").agg(F.sum("n_links").alias("others"))
-    near = totals.join(roots, totals.doc_id == roots.node).select(F.col("doc_id").alias("first"), "root", "others")
+    near = written(
+        totals.join(roots, totals.doc_id == roots.node).select(F.col("doc_id").alias("first"), "root", "others"),
+        "linked-classes",
+    )
     linked = members.join(near, "first", "left").select(
         F.col("doc_id").alias("id"),
         F.coalesce("root", "first").alias("class_id"),
