@@ -96,7 +96,9 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
 
     keys = texts.mapInArrow(digest, "doc_id long, a long, b long")
     first = keys.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return keys.join(first.where("first < last"), ["a", "b"]).where("doc_id > first").select("doc_id").distinct()
+    # Written, like the repeated hashes below, so that Spark can split the rows of a frequent one over tasks.
+    first = written(first.where("first < last"), "first-copies")
+    return keys.join(first, ["a", "b"]).where("doc_id > first").select("doc_id").distinct()
 
 
 def _remover(length: int) -> Callable:
@@ -155,10 +157,11 @@ def remove_repeats(docs: DataFrame, length: int = 20, shortest: int | None = Non
     level, previous, survivors = shortest or max(1, length // 2), None, None
     while True:
         rows = _level(texts, survivors, level, previous, length)
-        repeated = (
+        repeated = written(
             rows.groupBy("hash")
             .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last")
+            .where("first < last"),
+            "repeated-hashes",
         )
         if level >= length:
             break
