@@ -97,7 +97,6 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
     keys = texts.mapInArrow(digest, "doc_id long, a long, b long")
     first = keys.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Written, like the repeated hashes below, so that Spark can split the rows of a frequent one over tasks.
-    # At the full length that would shuffle the texts once more.
     first = written(first.where("first < last"), "first-copies")
     return keys.join(first, ["a", "b"]).where("doc_id > first").select("doc_id").distinct()
 
@@ -165,6 +164,7 @@ def remove_repeats(docs: DataFrame, length: int = 20, shortest: int | None = Non
         )
         if level >= length:
             break
+        # not at the full length, where this would shuffle the texts once more
         repeated = written(repeated, "repeated-hashes")
         survivors = written(
             rows.join(repeated, "hash").groupBy("doc_id").agg(F.collect_list("hash").alias("survivors")),
