@@ -8,7 +8,8 @@ probability. Every proposed pair is then verified on the n-grams of the texts.
 
 Classes that share a prefix are compared block against block, each pair of
 blocks in its own group, so no task holds a whole large prefix. A pair counts in
-the first tree in which it meets. Groups return links per class, not pairs.
+the first tree in which it meets. Groups return no pairs: for each class only its
+number of links and the least id to which links connect it there.
 """
 
 from __future__ import annotations
@@ -97,6 +98,18 @@ def _links(texts: list[bytes], n: int, similarity: float) -> np.ndarray:
     return common >= similarity * union - 1e-3
 
 
+def _roots(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The least id among the texts to which each one is connected by links, directly or through others."""
+    roots, left = ids.copy(), links.any(axis=1)
+    for start in np.argsort(ids):
+        reached = np.array([start])[left[[start]]]
+        while len(reached):
+            left[reached] = False
+            roots[reached] = ids[start]
+            reached = np.flatnonzero(links[reached].any(axis=0) & left)
+    return roots
+
+
 def _verifier(n: int, similarity: float):
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         rows = rows.combine_chunks()
@@ -113,9 +126,8 @@ def _verifier(n: int, similarity: float):
         linked = np.flatnonzero(links.any(axis=1))
         if not len(linked):
             return None
-        root = np.where(links, ids[None, :], ids[:, None]).min(axis=1)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[linked]), pa.array(np.minimum(root, ids)[linked]), pa.array((links @ copies)[linked])],
+            [pa.array(ids[linked]), pa.array(_roots(links, ids)[linked]), pa.array((links @ copies)[linked])],
             ["doc_id", "near", "n_links"],
         )
 

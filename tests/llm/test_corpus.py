@@ -136,6 +136,16 @@ def test_near_duplicates(spark, odd, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_linked_through_a_later_document(spark):
+    texts = {}
+    for i in range(12):
+        words = prose(i + 50, 200).split()
+        texts |= {10 * i + 1: words[24:], 10 * i + 2: words[:-24], 10 * i + 5: words}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()}
+    assert got == {i: (i - i % 10 + 1, 2 if i % 10 == 5 else 1) for i in texts}
+
+
 def test_contamination(spark, odd, empty):
     items = [prose(1000 + i, 14, 12) for i in range(6)] + ["w1 w2", "w2", "", None, "w3 W3 w3"]
     texts = [prose(i, 80, 12) for i in range(40)] + [f"X {items[0]}! {items[1].upper()}", None, ""]
