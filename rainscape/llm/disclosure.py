@@ -8,6 +8,10 @@ entity's information content -log p(e), is the share of the entity that the term
 discloses. It is 1 if the term stands nowhere but near that entity. Terms above
 one limit are removed from the entity's surroundings, those above a lower one
 are generalised.
+
+All probabilities are shares of the corpus's words outside entities: p(e) of those
+near e, p(e | t) of the occurrences of t near e. Copied passages and fixed
+signatures count as often as they stand there, on both sides of each share.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainscape.llm.frames import id_and_text, pieces, texts_of, written
-from rainscape.llm.words import ALPHANUMERIC, FOLD_ASCII, hash_words, text_groups, windows
+from rainscape.llm.words import ALPHANUMERIC, FOLD_ASCII, hash_words, text_groups
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -34,7 +38,7 @@ _DIGIT = re.compile("[0-9]")
 KINDS = ("email", "ip", "card", "phone", "removed", "generalised")
 SPANS = "array<struct<kind:int,start:int,end:int>>"
 _SPAN_TYPE = pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")]))
-_NEAR = ("entity", "context", "term", "start", "end")
+_NEAR = ("entity", "term", "start", "end")
 _NEAR_TYPE = pa.list_(pa.struct([(n, pa.int64()) for n in _NEAR]))
 
 
@@ -73,10 +77,10 @@ def _number(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _surroundings(text: str, found: list[tuple[int, int, int]], reach: int) -> list[dict]:
-    """The words up to ``reach`` words before and after each entity, without those in entities.
+def _surroundings(text: str, found: list[tuple[int, int, int]], reach: int) -> tuple[list[dict], list[int]]:
+    """The words up to ``reach`` words before and after each entity, and the words in entities, which aren't among them.
 
-    A word's context is the hash of itself and its neighbours.
+    A word near several mentions of one entity is listed once.
     """
     data = text.encode()
     starts, ends, hashes = hash_words(data.translate(FOLD_ASCII), ALPHANUMERIC)
@@ -86,29 +90,34 @@ def _surroundings(text: str, found: list[tuple[int, int, int]], reach: int) -> l
     free = np.ones(len(hashes), bool)
     for _, start, end in found:
         free[np.searchsorted(ends, start, side="right") : np.searchsorted(starts, end)] = False
+    inside = hashes[~free].view(np.int64).tolist()
     starts, ends, hashes = starts[free], ends[free], hashes[free]
-    out = []
+    near = {}
     for _, start, end in found:
         middle = int(np.searchsorted(starts, start))
         low, high = max(0, middle - reach), min(len(hashes), middle + reach)
-        own = np.pad(hashes[low:high], 1)
         entity = _number(text[start:end].lower())
-        columns = windows(own, 3).view(np.int64), own[1:-1].view(np.int64), starts[low:high], ends[low:high]
-        out += [dict(zip(_NEAR, (entity, *row))) for row in zip(*(c.tolist() for c in columns))]
-    return out
+        columns = hashes[low:high].view(np.int64), starts[low:high], ends[low:high]
+        for term, *place in zip(*(c.tolist() for c in columns)):
+            near[entity, place[0]] = dict(zip(_NEAR, (entity, term, *place)))
+    return list(near.values()), inside
 
 
 def _finder(reach: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            spans, near = [], []
+            spans, near, inside = [], [], []
             for text in batch.column("text").to_pylist():
                 found = entities(text)
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-                near.append(_surroundings(text, found, reach) if found else [])
+                for column, words in zip((near, inside), _surroundings(text, found, reach) if found else ([], [])):
+                    column.append(words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(near, _NEAR_TYPE)],
-                ["doc_id", "spans", "near"],
+                [
+                    batch.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(near, _NEAR_TYPE),
+                    pa.array(inside, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "spans", "near", "inside"],
             )
 
     return find
@@ -141,35 +150,37 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def disclosures(
-    docs: DataFrame, reach: int = 10, contexts: int = 3, removed: float = 0.95, generalised: float = 0.8
+    docs: DataFrame, reach: int = 10, occurrences: int = 3, removed: float = 0.95, generalised: float = 0.8
 ) -> DataFrame:
     """Personal data and disclosing terms in each row's whole text: ``doc_id, spans``.
 
     ``spans`` holds the ``kind`` (its place in ``KINDS``), ``start`` and ``end`` in
     code points, sorted. To be judged, a term must stand within ``reach`` words of an
-    entity between at least so many (``contexts``) different pairs of words; copies of a
-    passage thus count once. Null texts are empty. Rows with the same id share the terms found in
-    either; rows without an id get personal data only.
+    entity at least so many times (``occurrences``), in copies of a passage too. Null
+    texts are empty. Rows with the same id share the terms found in either; rows
+    without an id get personal data only.
     """
     texts = id_and_text(docs)
     found = written(
         texts.mapInArrow(
-            _finder(reach), f"doc_id long, spans {SPANS}, near array<struct<{','.join(f'{n}:long' for n in _NEAR)}>>"
+            _finder(reach),
+            f"doc_id long, spans {SPANS}, near array<struct<{','.join(f'{n}:long' for n in _NEAR)}>>, inside array<long>",
         ),
         "personal-data",
     )
     near = found.where(F.size("near") > 0).select("doc_id", F.inline("near"))
-    pairs = near.select("entity", "context", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    own = near.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
+    own = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    inside = found.select(F.explode("inside").alias("term"), F.lit(-1).cast("long").alias("n"))
     terms = written(
-        texts.select("text").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term")),
+        texts.select("text").mapInArrow(_term_counts, "term long, n long").union(inside).groupBy("term").agg(F.sum("n").alias("n_term")),
         "term-counts",
     )
     total = terms.agg(F.sum("n_term")).first()[0] or 1
     information = -F.log(F.col("n_entity") / F.lit(float(max(total, 2))))
     share = 1 + F.log(F.least(F.col("together") / F.col("n_term"), F.lit(1.0))) / information
     revealing = (
-        pairs.where(F.col("together") >= contexts)
+        pairs.where(F.col("together") >= occurrences)
         .join(own, "entity")
         .join(terms, "term")
         .where(F.col("n_entity") < total)

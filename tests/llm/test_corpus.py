@@ -285,6 +285,19 @@ def test_terms_that_disclose(spark, odd, empty):
     assert disclosure.disclosures(empty).count() == 0
 
 
+def test_copies_and_signatures_do_not_hide_terms(spark):
+    # Made-up people: one is named in a passage with many copies, one in a signature that never changes.
+    texts = [f"{prose(i, 8)} zorro wrote from zorro@example.org {prose(i + 90, 5)}" for i in range(5)]
+    texts += texts[:1] * 200
+    texts += [f"{prose(i + 900, 20)} regards diego vega diego@example.com" for i in range(40)]
+    texts += [f"{prose(i + 2000, 30)} wrote from regards" for i in range(2000)]
+    rows = {r.doc_id: r.spans for r in disclosure.disclosures(table(spark, texts)).collect()}
+    removed = [{texts[i][s.start : s.end] for s in rows[i] if s.kind == 4} for i in range(len(texts))]
+    assert all("zorro" in terms for terms in removed[:205])
+    assert all({"diego", "vega"} <= terms for terms in removed[205:245])
+    assert not any({"wrote", "from", "regards"} & terms for terms in removed) and not any(removed[245:])
+
+
 def test_languages(spark, odd, empty):
     sounds = {"aa": "ka lo mi tu", "bb": "schr eng ung acht", "cc": "eau oui qué ço"}
 
