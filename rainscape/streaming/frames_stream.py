@@ -24,6 +24,8 @@ the last batch equals the batch build over all members.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,16 +106,18 @@ def run_frame_stream(
     seen_path: str,
     quarantine_path: str,
     checkpoint_location: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> None:
-    """Process every member file now in ``source_dir`` (available-now trigger) and stop."""
-    stream = (
-        spark.readStream.schema(MEMBER_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Process every member file now in ``source_dir`` (available-now trigger) and stop.
+
+    Without ``files_per_batch``, all files that are new since the last run form one
+    micro-batch.
+    """
+    reader = spark.readStream.schema(MEMBER_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(
+        reader.parquet(source_dir).writeStream.foreachBatch(
             lambda df, bid: process_batch(df, bid, seen_path, frames_path, quarantine_path)
         )
         .option("checkpointLocation", checkpoint_location)
@@ -123,11 +127,16 @@ def run_frame_stream(
     query.awaitTermination()
 
 
-def stream_frames(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the stream over a landing folder into fresh stores and return the frame table."""
+def stream_frames(spark: SparkSession, source_dir: str, deliveries: Iterable[DataFrame]) -> DataFrame:
+    """Land each delivery's members in ``source_dir``, stream them into fresh stores, and return the frame table.
+
+    A delivery is written by as many tasks as it has partitions; all its files form one micro-batch.
+    """
     base = scratch_path(spark, "frames-stream")
     frames_path = f"{base}/frames"
-    run_frame_stream(
-        spark, source_dir, frames_path, f"{base}/seen", f"{base}/quarantine", f"{base}/checkpoint"
-    )
+    for members in deliveries:
+        members.write.mode("append").parquet(source_dir)
+        run_frame_stream(
+            spark, source_dir, frames_path, f"{base}/seen", f"{base}/quarantine", f"{base}/checkpoint", None
+        )
     return read_frames(spark, frames_path)
