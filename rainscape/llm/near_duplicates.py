@@ -1,10 +1,10 @@
 """Near duplicates: a join on the Jaccard similarity of word n-grams.
 
-Documents with the same set of n-grams form one class and go on as one. An LSH
-forest proposes similar classes: each of its trees sorts the MinHash signatures,
-and classes that share a prefix in some tree meet. The prefixes are shortened
-from their full depth until pairs at the similarity limit meet with the wanted
-probability. Every proposed pair is then verified on the n-grams of the texts.
+Documents with the same set of n-grams form one class and go on as one. MinHash
+banding proposes similar classes: each tree hashes a prefix of its own signature
+into one key, and classes that share a key meet. All prefixes have one length, the
+longest at which pairs at the similarity limit meet with the wanted probability.
+Every proposed pair is then verified on the n-grams of the texts.
 
 Classes that share a prefix are compared block against block, each pair of
 blocks in its own group, so no task holds a whole large prefix. A pair counts in
