@@ -15,8 +15,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words kept in a task; beyond that, the memory starts anew.
-KEPT_WORDS = 600_000
+#: Distinct words remembered since the last turnover; twice as many are kept at most, about 50 MB.
+KEPT_WORDS = 150_000
+#: Longer words, in characters, are never remembered, so the memory stays small whatever the texts hold.
+KEPT_LENGTH = 64
 #: Letters that neither normalising nor splitting treats specially.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SPACES_TOGETHER = re.compile(r" [^\S\n]|[^\S\n] |\n ?\n| \n|\n |[^\S \n]|[\x1c-\x1f\x85]")
@@ -34,11 +36,14 @@ class WordIds(dict):
     """Little-endian unsigned 32-bit ids of words, encoded when first asked for.
 
     ``spaced`` words follow a space, which a byte-level vocabulary puts into them.
+    When full, the memory becomes the older half and a new one begins; words still
+    in use move on from the older half, the others are forgotten at the next turnover.
     """
 
     def __init__(self, tokenizer: Tokenizer, spaced: bool, folded: bool) -> None:
         super().__init__()
         self.tokenizer, self.spaced, self.folded = tokenizer, spaced, folded
+        self.older: dict[str, bytes] = {}
         self.bytes = _byte_letters()
         self.tokenize = tokenizer.model.tokenize
         self.lead = self.bytes[32] if spaced else ""
@@ -48,8 +53,15 @@ class WordIds(dict):
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
+        ids = self.older.get(word) or self._encode(word)
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _encode(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             end = len(word)
         else:
@@ -64,7 +76,6 @@ class WordIds(dict):
                 ids += self.rest[word[end:]]
         else:
             ids = self.whole(f" {word}" if self.spaced else word)
-        self[word] = ids
         return ids
 
 

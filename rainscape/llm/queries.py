@@ -12,6 +12,7 @@ from rainscape.llm import decontamination, disclosure, language, packing, qualit
 from rainscape.llm.exact_duplicates import exact_duplicates
 from rainscape.llm.frames import in_every_third
 from rainscape.llm.near_duplicates import near_duplicates
+from rainscape.llm.repeated_lines import drop_repeated_lines
 
 #: Rules for page URLs: host, path and verdict.
 URL_RULES_SQL = """
@@ -101,6 +102,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document stand in an earlier one too, and a digest of the text without them."""
+    return drop_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their runs of five words, and each one's links."""
     return near_duplicates(_table(spark, folder, "documents"))
