@@ -1,43 +1,31 @@
-"""Connected rain areas for every frame at once, as Spark joins and aggregates.
-
-Pixels are 8-connected (diagonals count).  The labelling never gathers a frame
-in one place:
-
-1. **runs** — pixels of one frame row are cut into maximal horizontal runs by a
-   gaps-and-islands window (partitioned by frame and row, so a window
-   partition holds at most one grid row).  A run is identified by its first
-   pixel, encoded as ``i << 32 | j0`` — a number that sorts like the raster
-   index ``i * W + j0``.
-2. **edges** — a run touches a run of the next row when their column spans,
-   widened by one for diagonals, overlap.  Candidate pairs come from an
-   equi-join on (frame, row, column block): each run is exploded to the
-   blocks of ``BLOCK`` columns it covers, so only runs sharing a block are
-   compared and no row ever pairs all its runs with all runs of the next row.
-3. **components** — the alternating *large-star* / *small-star* algorithm
-   (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC
-   2014) over the run graph: each step is a ``groupBy(min)`` plus a join, the
-   edge set is written to the session's checkpoint folder every round,
-   and one existence check per round tests whether every component has
-   become a star around its smallest run.  The smallest run of a component
-   starts at the component's smallest raster index, which gives ``area_id``.
-
-Every step is keyed by the frame key, so all frames of the archive are
-labelled by the same few jobs and rounds depend only on the shape of the
-largest area, not on the number of frames.
+"""Connected rain areas of every frame.
+
+Pixels are 8-connected (diagonals count). Spark deals the pixels out by frame, and a
+frame is at most one grid, so its areas are found where it lies, many frames at a
+time: pixels of a row form horizontal runs, runs of neighbouring rows touch when their
+columns overlap or meet diagonally, and each run takes on the first run of its area.
+
+Areas that go on from frame to frame have no such bound. For them ``touching_runs``
+finds the links by equi-joins on blocks of columns, and ``star_roots`` joins them with
+the alternating large-star / small-star algorithm (Kiveris et al., "Connected
+Components in MapReduce and Beyond", SoCC 2014).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+from rainscape.operators.whole_frames import map_groups, starts_of_groups
 from rainscape.session import remove_scratch, write_scratch, written
 
-# row and column of a node id: 32 bits each, as much as their columns hold
+# bits of the column in a node id
 NODE_SHIFT = 32
-NODE_LOW = (1 << NODE_SHIFT) - 1
 BLOCK = 32
 
 # offsets of the 3 x 3 footprint, row then column
@@ -50,14 +38,6 @@ def node_id(i: Column, j: Column) -> Column:
     return F.shiftleft(i.cast("bigint"), NODE_SHIFT) + j.cast("bigint")
 
 
-def node_row(node: Column) -> Column:
-    return F.shiftright(node, NODE_SHIFT).cast("int")
-
-
-def node_col(node: Column) -> Column:
-    return node.bitwiseAND(F.lit(NODE_LOW)).cast("int")
-
-
 def pixel_runs(pixels: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Each pixel with the run it belongs to: ``keys, i, j, carry..., node, j0``.
 
@@ -81,14 +61,6 @@ def pixel_runs(pixels: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
     )
 
 
-def runs_of(pixel_run: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per run: ``keys, i, j0, j1, node, n``."""
-    keys = list(keys)
-    return pixel_run.groupBy(*keys, "i", "j0").agg(
-        F.max("j").alias("j1"), F.first("node").alias("node"), F.count(F.lit(1)).alias("n")
-    )
-
-
 def touching_runs(above: DataFrame, below: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
     """Pairs of runs with equal ``keys`` whose columns overlap or touch diagonally.
 
@@ -109,15 +81,6 @@ def touching_runs(above: DataFrame, below: DataFrame, keys: Sequence[str], block
     ).select(*keys, "a", "b")
 
 
-def run_edges(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
-    """Undirected edges between 8-connected runs of adjacent rows, as ``keys, big, small``."""
-    pairs = touching_runs(
-        runs.withColumn("_row", F.col("i") + 1), runs.withColumn("_row", F.col("i")), [*keys, "_row"], block
-    )
-    # a < b always: the upper run starts on an earlier row
-    return pairs.select(*keys, F.col("b").alias("big"), F.col("a").alias("small")).distinct()
-
-
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
     low = edges.groupBy(*keys, "big").agg(F.min("small").alias("m")).withColumnRenamed("big", "small")
@@ -166,38 +129,56 @@ def star_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return edges.select(*keys, F.col("big").alias("node"), F.col("small").alias("root"))
 
 
-def component_roots(runs: DataFrame, keys: Sequence[str], block: int = BLOCK) -> DataFrame:
-    """Root (smallest run node) of every run: ``keys, node, root``."""
-    keys = list(keys)
-    star = star_roots(run_edges(runs, keys, block), keys)
-    return (
-        runs.select(*keys, "node")
-        .join(star, [*keys, "node"], "left")
-        .select(*keys, "node", F.coalesce(F.col("root"), F.col("node")).alias("root"))
-    )
-
+def area_starts(frame: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each pixel, the position of the first pixel of its area.
 
-def label_pixels(
-    pixels: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), block: int = BLOCK
-) -> DataFrame:
-    """8-connected components of each frame's pixels.
-
-    Input: distinct ``keys, i, j`` plus ``carry`` columns (frame attributes kept
-    on every output row).  Output: ``keys, i, j, carry..., root_i, root_j`` where
-    (root_i, root_j) is the component's first pixel in raster order.
-
-    The pixel-run table is written to the checkpoint folder first, so the
-    input lineage runs once however many rounds follow.
+    Pixels are sorted by ``frame``, ``i`` and ``j``; ``frame`` numbers the frames from 0.
+    """
+    width, height = int(j.max()) + 3, int(i.max()) + 2
+    # rows of all frames on one line, with a gap after each row and each frame
+    at = (frame * height + i) * width + j
+    starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    ends = np.append(starts[1:], len(at)) - 1
+    first, last = at[starts], at[ends]
+    low = np.searchsorted(last, first + width - 1)
+    high = np.searchsorted(first, last + width + 1, side="right")
+    touched = np.maximum(high - low, 0)
+    upper = np.repeat(np.arange(len(starts)), touched)
+    lower = np.arange(touched.sum()) - np.repeat(np.cumsum(touched) - touched, touched) + np.repeat(low, touched)
+    root = np.arange(len(starts))
+    while True:
+        a, b = root[upper], root[lower]
+        apart = a != b
+        if not apart.any():
+            break
+        upper, lower, a, b = upper[apart], lower[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (further := root[root] != root).any():
+            root[further] = root[root[further]]
+    return np.repeat(starts[root], np.diff(np.append(starts, len(at))))
+
+
+def label_pixels(pixels: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """8-connected areas of each frame's pixels.
+
+    Input: distinct ``keys, i, j`` plus ``carry`` columns, which stay on every row.
+    Output: ``keys, i, j, carry..., root_i, root_j``, where (root_i, root_j) is the
+    area's first pixel in raster order. The result is written once, since sizes,
+    ranks and boxes all read it.
     """
     keys = list(keys)
-    pr = written(pixel_runs(pixels, keys, carry), "cc-pixel-runs")
-    runs = runs_of(pr, keys)
-    roots = component_roots(runs, keys, block)
-    return pr.join(roots, [*keys, "node"]).select(
-        *keys, "i", "j", *carry,
-        node_row(F.col("root")).alias("root_i"),
-        node_col(F.col("root")).alias("root_j"),
-    )
+    rows = pixels.select(*keys, "i", "j", *carry)
+    schema = StructType(rows.schema.fields).add("root_i", IntegerType()).add("root_j", IntegerType())
+
+    def label(batch: pa.RecordBatch) -> pa.RecordBatch:
+        frame = np.zeros(batch.num_rows, np.int64)
+        frame[starts_of_groups(batch, keys)[1:]] = 1
+        i, j = (batch.column(c).to_numpy().astype(np.int64) for c in ("i", "j"))
+        first = area_starts(np.cumsum(frame), i, j)
+        roots = [pa.array(x[first].astype(np.int32)) for x in (i, j)]
+        return pa.RecordBatch.from_arrays([*batch.columns, *roots], schema.names)
+
+    return written(map_groups(rows, keys, ["i", "j"], label, schema), "labelled-pixels")
 
 
 def dilate(
