@@ -148,19 +148,9 @@ def tile_centres(
         F.sum(F.col("j") - F.col("c0")).alias("sum_dj"),
     ]
     if centered_on in ("max", "min"):
-        # the tile's best label value, then the first position holding it; and
-        # the first tile position not held by the label: positions are sorted,
-        # so the first k with rel_k != k is the gap.  Both windows share the
-        # tile partitioning and are bounded by one tile.
-        whole = Window.partitionBy(*tile_key)
-        ordered = whole.orderBy("rel")
-        best = F.max("value") if centered_on == "max" else F.min("value")
-        tp = tp.withColumn("_best", best.over(whole)).withColumn("_k", F.row_number().over(ordered) - 1)
-        agg += [
-            F.max("_best").alias("best_v"),
-            F.min(F.when(F.col("value") == F.col("_best"), F.col("rel"))).alias("best_rel"),
-            F.min(F.when(F.col("rel") != F.col("_k"), F.col("_k"))).alias("_gap"),
-        ]
+        # one list per tile, which the tile bounds: its best value, the first place that
+        # holds it, and the first place that the label leaves free
+        agg.append(F.sort_array(F.collect_list(F.struct("rel", "value"))).alias("_cells"))
     t = tp.groupBy(*tile_key).agg(*agg).where(F.col("n_valued") > 0)
     width = F.col("c1") - F.col("c0")
     size = (F.col("r1") - F.col("r0")) * width
@@ -169,10 +159,16 @@ def tile_centres(
         return F.col("r0") + F.floor(pos / width).cast("int"), F.col("c0") + (pos % width).cast("int")
 
     if centered_on in ("max", "min"):
+        best = F.array_max if centered_on == "max" else F.array_min
+        t = t.withColumn("best_v", best("_cells.value"))
         outside = F.col("n_lab") < size
-        first_out = F.coalesce(F.col("_gap"), F.col("n_lab"))
+        # places are sorted, so the first one that differs from its position comes after the gap
+        places = F.transform("_cells.rel", lambda rel, k: rel == k)
+        gap = F.array_position(places, False)
+        first_out = F.when(gap > 0, gap - 1).otherwise(F.col("n_lab"))
         mv = F.lit(float(mask_value))
-        best_v, best_pos = F.col("best_v"), F.col("best_rel")
+        best_v = F.col("best_v")
+        best_pos = F.get("_cells.rel", F.array_position("_cells.value", best_v).cast("int") - 1)
         out_wins = outside & ((mv > best_v) if centered_on == "max" else (mv < best_v))
         tie = outside & (mv == best_v)
         pos = (
@@ -274,21 +270,36 @@ def window_stats(win: DataFrame, listed: DataFrame, p_rows: int, p_cols: int, ke
     )
 
 
-def window_pixels(win: DataFrame, listed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every pixel of every window with its unmasked field value (unlisted 0.0)."""
-    key = list(key)
+def window_pixels(win: DataFrame, listed: DataFrame, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Every pixel of every window with its unmasked field value (unlisted 0.0) and the columns ``carry``."""
+    named = [*key, *carry]
     px = (
-        win.select(*key, "r0", "r1", "c0", "c1")
+        win.select(*named, "r0", "r1", "c0", "c1")
         .withColumn("i", F.explode(F.sequence(F.col("r0"), F.col("r1") - 1)))
         .withColumn("j", F.explode(F.sequence(F.col("c0"), F.col("c1") - 1)))
     )
     cells = listed.select("file_id", "i", "j", "value", F.lit(True).alias("_listed"))
     return px.join(cells, ["file_id", "i", "j"], "left").select(
-        *key, "i", "j",
+        *named, "i", "j",
         F.when(F.col("_listed"), F.col("value")).otherwise(F.lit(0.0)).alias("value"),
     )
 
 
+def window_values(win: DataFrame, listed: DataFrame, p_rows: int, p_cols: int, key: Sequence[str]) -> DataFrame:
+    """The values of every window by how often they occur: ``key, value, times``.
+
+    Listed cells are found by block, and all other pixels of a window stand in one row
+    of 0.0, so a window takes no more rows than it has listed cells and one more.
+    """
+    cells = window_cells(win.select(*key, "r0", "r1", "c0", "c1"), listed, p_rows, p_cols)
+    n_listed = cells.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    size = ((F.col("r1") - F.col("r0")) * (F.col("c1") - F.col("c0"))).cast("bigint")
+    rest = win.join(n_listed, list(key), "left").select(
+        *key, F.lit(0.0).alias("value"), (size - F.coalesce("_n", F.lit(0))).alias("times")
+    )
+    return cells.select(*key, "value", F.lit(1).cast("bigint").alias("times")).unionByName(rest.where("times > 0"))
+
+
 def upper_left_key(r0: Column, c0: Column) -> Column:
     """Text key of a patch corner: ``'<row>-<col>'`` in decimal."""
     return F.concat_ws("-", r0.cast("string"), c0.cast("string"))

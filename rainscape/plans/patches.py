@@ -17,6 +17,7 @@ from rainscape.operators import patches as P
 from rainscape.plans.field import Archive, open_archive
 from rainscape.plans import objects as O
 from rainscape.plans.objects import INF, label_areas
+from rainscape.session import written
 
 KEY = ["file_id", "label", "tile_seq"]
 OUT_KEY = ["product", "time", "label", "tile_seq"]
@@ -67,15 +68,17 @@ def patch_statistics(archive: Archive, prm: PatchParams = PatchParams()) -> Data
 def patch_custom(archive: Archive, stats: Sequence[Column], prm: PatchParams = PatchParams()) -> DataFrame:
     """Windows with user-supplied aggregate columns over their pixels' ``value``.
 
-    Each statistic is an aggregate ``Column`` evaluated over the window's
-    p x p pixels (unlisted 0.0, NaN NULL), e.g. ``F.max("value").alias("wettest")``.
-    With no statistics the windows are returned as they are.
+    Each statistic is an aggregate ``Column``, e.g. ``F.max("value").alias("wettest")``. A row
+    stands for ``times`` pixels of one value (NaN NULL): the unlisted ones of a window are
+    one row of 0.0, so counts and sums take ``times`` into account, as in
+    ``F.sum(F.col("value") * F.col("times"))``. With no statistics the windows are returned as they are.
     """
     win = extract_patches(archive, prm)
     if not stats:
         return win
-    px = P.window_pixels(win, archive.listed, KEY)
-    return win.join(px.groupBy(*KEY).agg(*stats), KEY, "left")
+    win = written(win, "patch-windows")
+    values = P.window_values(win, archive.listed, prm.rows, prm.cols, KEY)
+    return win.join(values.groupBy(*KEY).agg(*stats), KEY, "left")
 
 
 # ---- jobs -------------------------------------------------------------------
@@ -152,8 +155,8 @@ def patch_pixels(spark: SparkSession, folder: str) -> DataFrame:
     """Every pixel of every default patch window with its unmasked rain value."""
     archive = open_archive(spark, folder)
     win = extract_patches(archive, MAX_TILE)
-    px = P.window_pixels(win, archive.listed, KEY)
-    return px.join(win.select(*KEY, "product", "time"), KEY).select(*OUT_KEY, "i", "j", "value")
+    px = P.window_pixels(win, archive.listed, KEY, ["product", "time"])
+    return px.select(*OUT_KEY, "i", "j", "value")
 
 
 def patch_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,18 +165,29 @@ def patch_stats(spark: SparkSession, folder: str) -> DataFrame:
     return s.select(*OUT_KEY, *P.STAT_COLUMNS, "upper_left_idx")
 
 
-def median_low(col: str = "value") -> Column:
-    """Lower median of the non-null values: the ceil(n/2)-th smallest."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
+def median_low(col: str = "value", times: str = "times") -> Column:
+    """Lower median of the non-null values, each of which counts ``times``: the ceil(n/2)-th smallest."""
+    value, n = F.col(col), F.col(times)
+    known = value.isNotNull()
+    half = F.ceil(F.sum(F.when(known, n)) / 2).cast("bigint")
+    ordered = F.sort_array(F.collect_list(F.when(known, F.struct(value.alias("v"), n.alias("n")))))
+    return F.aggregate(
+        ordered,
+        F.struct(half.alias("left"), F.lit(None).cast("double").alias("found")),
+        lambda s, x: F.struct(
+            (s["left"] - x["n"]).alias("left"), F.when(s["left"] > 0, x["v"]).otherwise(s["found"]).alias("found")
+        ),
+        lambda s: s["found"],
+    )
 
 
 def patch_custom_stats(spark: SparkSession, folder: str) -> DataFrame:
     """User statistics of every default window: valid count, wettest, lower median, spread."""
     v = F.col("value")
     stats = [
-        F.count(v).alias("n_valid"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("times"))), F.lit(0)).alias("n_valid"),
         F.max(v).alias("wettest"),
-        median_low("value").alias("median_low"),
+        median_low().alias("median_low"),
         (F.max(v) - F.min(v)).alias("spread"),
     ]
     s = patch_custom(open_archive(spark, folder), stats, MAX_TILE)
