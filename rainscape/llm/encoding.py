@@ -15,8 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words remembered since the last turnover; twice as many are kept at most, about 50 MB.
-KEPT_WORDS = 150_000
+#: Distinct words remembered since the last turnover; twice as many are kept at most, about 80 MB.
+KEPT_WORDS = 250_000
 #: Longer words, in characters, are never remembered, so the memory stays small whatever the texts hold.
 KEPT_LENGTH = 64
 #: Letters that neither normalising nor splitting treats specially.
