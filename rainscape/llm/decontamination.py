@@ -208,26 +208,15 @@ def decontaminate(
     ``most_share`` of the words are contaminated go altogether. All columns
     stay; ``n_chars``, if there, follows the text. Other rows stay as they are.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("spans").to_pylist()):
-                if spans:
-                    data, at, kept = texts[i].encode(), 0, []
-                    for s in spans:
-                        kept.append(data[at : s["first_byte"]])
-                        at = s["end_byte"]
-                    texts[i] = b"".join([*kept, data[at:]]).decode()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(texts, pa.string())], ["row", "text"]
-            )
-
     columns = docs.columns
     found = _found(docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), "text"), benchmark, window)
-    kept = found.where(F.col("n_hit") <= most_share * F.col("n_words")).select("row", "text", "spans")
-    done = kept.select("row", "text", "spans").mapInArrow(
-        cut, kept.select("row", "text").schema
-    )
+    kept = found.where(F.col("n_hit") <= most_share * F.col("n_words"))
+    # spans begin and end with words, so cutting there never parts a character
+    data, n = F.col("text").cast("binary"), F.size("spans")
+    start = lambda i: F.when(i == 0, 0).otherwise(F.get("spans", i - 1)["end_byte"]).cast("int")
+    end = lambda i: F.when(i == n, F.length(data)).otherwise(F.get("spans", i)["first_byte"]).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), n), lambda i: F.substring(data, start(i) + 1, end(i) - start(i)).cast("string"))
+    done = kept.select("row", F.when(n > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"))
     changed = {"text": F.col("text")}
     if "n_chars" in columns:
         changed["n_chars"] = F.when(
