@@ -10,7 +10,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainscape.operators.whole_frames import map_groups, starts_of_groups
 from rainscape.plans.field import open_archive

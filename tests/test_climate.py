@@ -9,7 +9,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from rainscape.plans import breaks, catchments, quantiles
 from rainscape.plans.field import open_archive
