@@ -136,3 +136,8 @@ class Archive:
 
 def open_archive(spark: SparkSession, folder: str) -> Archive:
     return Archive(spark, folder)
+
+
+def archive_of(frames: DataFrame, cells: DataFrame, catalog: DataFrame) -> Archive:
+    """An archive whose frames and listed cells are already there, such as those read from a store."""
+    return Archive(frames.sparkSession, "", {"frames": frames, "cells": cells, "catalog": catalog})
