@@ -1,5 +1,4 @@
-"""Scan-level jobs: members, names, headers, quarantine, duplicates, time axis,
-and the two archive tables (frames and daily pixels)."""
+"""Scan-level jobs: members, names, headers, pixels, duplicates and the time axis."""
 
 from __future__ import annotations
 
@@ -10,26 +9,9 @@ from rainscape.functions import headers as H
 from rainscape.functions import names as N
 from rainscape.operators import timeaxis as T
 from rainscape.plans import ingest as I
-from rainscape.plans.field import open_archive
 from rainscape.sources import tables as S
 
 
-def archive_ingest_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean frame table: one row per product and 2.5-minute step of every date with a scan."""
-    return I.build_frames(S.scan_files(spark, folder))
-
-
-def archive_ingest_pixels(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily pixel table: the listed cells of every chosen scan, NaN as NULL."""
-    return open_archive(spark, folder).pixels
-
-
-def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan members of current deliveries that cannot be ingested, with the reason."""
-    members = S.scan_files(spark, folder)
-    return I.quarantine(I.latest_delivery(I.parse_members(members)))
-
-
 def scan_members(spark: SparkSession, folder: str, start_year: int = 2016) -> DataFrame:
     """Scan members of current deliveries from ``start_year`` on, with archive year and day name."""
     members = I.latest_delivery(S.scan_files(spark, folder).drop("content"))
@@ -123,16 +105,6 @@ def scan_pixels(spark: SparkSession, folder: str) -> DataFrame:
 # SQL twins (DuckDB) of the scan-level jobs, used by the tests.
 # ---------------------------------------------------------------------------
 
-QUARANTINE_REPORT_SQL = "WITH " + I.CURRENT_MEMBERS_SQL.replace("{source}", "scan_files") + "," \
-    + I.PARSED_MEMBERS_SQL.replace("{members}", "current_members") + """,
-classified AS (
-    SELECT *, CASE WHEN NOT name_ok THEN 'bad_name'
-                   WHEN header_status <> 'ok' THEN header_status END AS error_class
-    FROM parsed WHERE is_scan IS DISTINCT FROM false
-)
-SELECT file_id, archive, member, """ + I.ARCHIVE_DAY_SQL + """ AS day, error_class
-FROM classified WHERE error_class IS NOT NULL"""
-
 SCAN_MEMBERS_SQL = "WITH " + I.CURRENT_MEMBERS_SQL.replace("{source}", "scan_files") + """
 SELECT file_id, archive, member,
        try_cast(split_part(archive, '/', 1) AS INTEGER) AS year,

@@ -107,6 +107,11 @@ def _write_days(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("product", "day").parquet(path)
 
 
+def _quarantined(parsed: DataFrame) -> DataFrame:
+    """Scans that cannot be ingested, with the product and day of their archive."""
+    return I.quarantine(parsed).withColumn("product", F.substring(N.archive_file_name(F.col("archive")), 1, 3))
+
+
 def build_daily_archive(scan_files: DataFrame, rain_cells: DataFrame, path: str) -> DataFrame:
     """Add the product days not yet in the archive at ``path``; return the archive's log.
 
@@ -125,8 +130,7 @@ def build_daily_archive(scan_files: DataFrame, rain_cells: DataFrame, path: str)
     order = ["product", "day", "time"]
     pixels = I.build_pixels(new, rain_cells).repartitionByRange(_target_partitions(spark), *order)
     _write_days(pixels.sortWithinPartitions(*order, "i", "j"), f"{path}/pixels")
-    bad = I.quarantine(parsed).withColumn("product", F.substring(N.archive_file_name(F.col("archive")), 1, 3))
-    _write_days(bad.join(done, ["product", "day"], "left_anti").repartition("product", "day"), f"{path}/quarantine")
+    _write_days(_quarantined(parsed).join(done, ["product", "day"], "left_anti").repartition("product", "day"), f"{path}/quarantine")
     write_frames(new, f"{path}/frames")
     return archive_log(spark, path)
 
@@ -158,6 +162,39 @@ def daily_archive_build(spark: SparkSession, folder: str, store: str | None = No
     return build_daily_archive(S.scan_files(spark, folder), S.rain_cells(spark, folder), path)
 
 
+def archive_ingest_frames(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Clean frame table: one row per product and 2.5-minute step of every date with a scan.
+
+    Frames and scans that cannot be ingested are written by day to ``store`` (a new one by
+    default). A further run replaces their days by the same rows.
+    """
+    path = store or scratch_path(spark, "frame-archive")
+    parsed = written(I.latest_delivery(I.parse_members(S.scan_files(spark, folder))), "parsed-members")
+    _write_days(_quarantined(parsed).repartition("product", "day"), f"{path}/quarantine")
+    frames = I.frames_from_chosen(written(I.choose_scans(I.readable_scans(parsed)), "chosen-scans"))
+    write_frames(frames, f"{path}/frames")
+    return spark.read.schema(frames.schema).parquet(f"{path}/frames").select(*FRAME_STORE_COLUMNS)
+
+
+def archive_ingest_pixels(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Daily pixel table: the listed cells of every chosen scan, NaN as NULL.
+
+    The table is part of a daily archive, sorted by time and pixel within each day; days that
+    ``store`` has already are skipped.
+    """
+    path = store or scratch_path(spark, "daily-archive")
+    build_daily_archive(S.scan_files(spark, folder), S.rain_cells(spark, folder), path)
+    return spark.read.schema(PIXEL_STORE_SCHEMA).parquet(f"{path}/pixels").select(*I.PIXEL_COLUMNS)
+
+
+def quarantine_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Scan members of current deliveries that cannot be ingested, with the reason, stored by day."""
+    path = store or scratch_path(spark, "quarantine")
+    parsed = I.latest_delivery(I.parse_members(S.scan_files(spark, folder)))
+    _write_days(_quarantined(parsed).repartition("product", "day"), path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("file_id", "archive", "member", "day", "error_class")
+
+
 # ---- time-major store -------------------------------------------------------
 
 
@@ -269,6 +306,16 @@ SELECT *, 2 AS run FROM run2
 WHERE (product, day) NOT IN (SELECT DISTINCT product, day FROM run1)"""
 
 
+QUARANTINE_REPORT_SQL = "WITH " + I.CURRENT_MEMBERS_SQL.replace("{source}", "scan_files") + "," \
+    + I.PARSED_MEMBERS_SQL.replace("{members}", "current_members") + """,
+classified AS (
+    SELECT *, CASE WHEN NOT name_ok THEN 'bad_name'
+                   WHEN header_status <> 'ok' THEN header_status END AS error_class
+    FROM parsed WHERE is_scan IS DISTINCT FROM false
+)
+SELECT file_id, archive, member, """ + I.ARCHIVE_DAY_SQL + """ AS day, error_class
+FROM classified WHERE error_class IS NOT NULL"""
+
 DAILY_ARCHIVE_BUILD_SQL = "WITH " + I.FRAMES_CTES_SQL + "," + I.PIXELS_CTE_SQL + """,
 bad AS (
     SELECT left(regexp_extract(archive, '[^/]*$'), 3) AS product, """ + I.ARCHIVE_DAY_SQL + """ AS day

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainscape.plans.payloads import scan_payload_decode
-from rainscape.plans.scans import archive_ingest_frames
 from rainscape.sinks import extension
+from rainscape.sinks.stores import archive_ingest_frames
 from rainscape.sources import tables as S
 
 

@@ -124,3 +124,12 @@ def test_times_do_not_follow_the_session_zone(spark):
             assert tuple(found) == ("2021-03-28 02:00:00", "2021-03-01 00:00:00", 88_200_250_000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_ingest_jobs_store_their_days_and_run_again(spark, sf0001, tmp_path):
+    """Each job writes by product and day, and gives the same rows when it runs on its store again."""
+    for job in (stores.archive_ingest_frames, stores.archive_ingest_pixels, stores.quarantine_report):
+        store = f"{tmp_path}/{job.__name__}"
+        first = sorted(map(str, job(spark, sf0001, store).collect()))
+        assert first and sorted(map(str, job(spark, sf0001, store).collect())) == first
+        assert list((tmp_path / job.__name__).glob("**/product=*/day=*/*.parquet"))

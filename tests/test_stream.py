@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from rainscape.plans.scans import archive_ingest_frames
+from rainscape.sinks.stores import archive_ingest_frames
 from rainscape.plans.ingest import build_frames
 from rainscape.sources import tables as S
 from rainscape.streaming.frames_stream import read_frames, run_frame_stream
