@@ -233,17 +233,16 @@ def time_major_store(spark: SparkSession, folder: str) -> DataFrame:
 # ---- pixel-major store ------------------------------------------------------
 
 
-def write_pixel_major(series: DataFrame, path: str, block: int = 64) -> None:
+def write_pixel_major(series: DataFrame, path: str) -> None:
     """Write pixel series partitioned by period and product, replacing only those written.
 
-    Rows are clustered by (period, product, pixel block) so each file holds
-    compact squares of the grid, sorted by pixel.
+    ``series_by`` has dealt the rows out by period, product and pixel block and sorted them,
+    so each file holds compact squares of the grid; the long series aren't shuffled again.
     """
     (
-        series.repartition("period", "product", F.floor(F.col("i") / block), F.floor(F.col("j") / block))
-        .sortWithinPartitions("period", "product", "i", "j")
-        .write.mode("overwrite")
+        series.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("period", "product")
         .parquet(path)
     )
