@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from rainscape.plans import patches
+from rainscape.plans import objects, patches
 
 #: Shuffles that a job's result still needs, none of them of pixels.
 JOBS = {
     patches.patch_daily_summary: 3,
+    objects.dense_labels: 0,
 }
 
 
