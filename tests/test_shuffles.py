@@ -10,6 +10,7 @@ from rainscape.plans import objects, patches
 JOBS = {
     patches.patch_daily_summary: 3,
     objects.dense_labels: 0,
+    patches.patch_custom_stats: 1,
 }
 
 
