@@ -11,6 +11,7 @@ JOBS = {
     patches.patch_daily_summary: 3,
     objects.dense_labels: 0,
     patches.patch_custom_stats: 1,
+    patches.patch_pixels: 0,
 }
 
 
