@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rainscape.plans import objects, patches
+from rainscape.plans import objects, patches, rainfall
 
 #: Shuffles that a job's result still needs, none of them of pixels.
 JOBS = {
@@ -12,6 +12,7 @@ JOBS = {
     objects.dense_labels: 0,
     patches.patch_custom_stats: 1,
     patches.patch_pixels: 0,
+    rainfall.select_coord_range: 0,
 }
 
 
