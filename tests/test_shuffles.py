@@ -13,6 +13,7 @@ JOBS = {
     patches.patch_custom_stats: 1,
     patches.patch_pixels: 0,
     rainfall.select_coord_range: 0,
+    patches.masked_tiles: 0,
 }
 
 
