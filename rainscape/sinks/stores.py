@@ -37,6 +37,9 @@ from rainscape.sources import tables as S
 
 FRAME_STORE_COLUMNS = [*I.FRAME_COLUMNS]
 TIME_MAJOR_COLUMNS = ["product", "time", "day", "i", "j", "precip_code", "mask_code"]
+#: Rows of a row group of pixel series, and the most files that a task writes side by side.
+ROWS_OF_SERIES = 64
+OPEN_FILES = 200
 
 
 def _target_partitions(spark: SparkSession) -> int:
@@ -236,16 +239,24 @@ def time_major_store(spark: SparkSession, folder: str) -> DataFrame:
 def write_pixel_major(series: DataFrame, path: str) -> None:
     """Write pixel series partitioned by period and product, replacing only those written.
 
-    ``series_by`` has dealt the rows out by period, product and pixel block and sorted them,
-    so each file holds compact squares of the grid; the long series aren't shuffled again.
+    A task keeps a file open for each period and product it holds, since sorting the long
+    series would write them to disk once more. Readers unpack a row group at a time, so few rows form one.
     """
-    (
-        series.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("period", "product")
-        .parquet(path)
-    )
+    spark = series.sparkSession
+    files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(files)
+    spark.conf.set(files, str(OPEN_FILES))
+    try:
+        (
+            series.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .option("parquet.block.row.count.limit", ROWS_OF_SERIES)
+            .partitionBy("period", "product")
+            .parquet(path)
+        )
+    finally:
+        spark.conf.set(files, before)
 
 
 def pixel_major_store(spark: SparkSession, folder: str) -> DataFrame:

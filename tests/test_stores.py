@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ def test_rewriting_a_product_leaves_others(spark, tmp_path):
     }
 
 
+def test_few_series_are_unpacked_at_once(spark, tmp_path):
+    """A reader unpacks a row group's series together, so a group holds few of them."""
+    rows = spark.range(1000).select(
+        F.lit("A").alias("product"), F.lit("2021-01-01").cast("date").alias("period"), F.lit(0).alias("i"),
+        F.col("id").cast("int").alias("j"), F.array_repeat(F.lit(0.0), 500).alias("series"),
+    )
+    stores.write_pixel_major(rows.coalesce(1), f"{tmp_path}/store")
+    (file,) = tmp_path.glob("store/*/*/*.parquet")
+    held = pq.ParquetFile(file).metadata
+    assert held.num_rows == 1000
+    assert max(held.row_group(k).num_rows for k in range(held.num_row_groups)) <= 100
+
+
 def test_time_major_files_are_in_order(spark, tmp_path):
     pixels = axis(spark, "2021-01-01 00:00:00", "2021-01-09 00:00:00").crossJoin(spark.range(40)).select(
         "product", "time", F.to_date("time").alias("day"), (F.col("id") % 8).cast("int").alias("i"),
