@@ -14,6 +14,7 @@ JOBS = {
     patches.patch_pixels: 0,
     rainfall.select_coord_range: 0,
     patches.masked_tiles: 0,
+    rainfall.pixel_series: 3,
 }
 
 
