@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from rainscape.operators.packed import cells_of, pack_frames
+from rainscape.operators.packed import RUN_CELLS, _pack_runs, cells_of, pack_frames
+from rainscape.session import written_from_short_rows
 
 
 def test_cells_are_packed_once_per_frame(spark):
@@ -24,3 +27,23 @@ def test_cells_are_packed_once_per_frame(spark):
     assert set(map(tuple, rows)) == {
         (1, none, 4, 6.0, 0), (1, 0, 1, 2.0, 1), (1, 1, 1, none, 0), (1, 1, 2, 8.0, 0), (1, 2, 0, 5.0, 0), (2, 0, 0, 1.0, 0),
     }
+
+
+def test_cells_travel_in_short_rows():
+    n = 2 * RUN_CELLS + 5
+    scan = np.repeat([7, 8], [n, 3])
+    at = np.arange(n + 3, dtype=np.int32)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(scan), pa.array(at), pa.array(at), pa.array(at * 0.5), pa.array(at.astype(np.int16))], ["file_id", "i", "j", "precip", "rank"]
+    )
+    runs = next(_pack_runs(iter([batch])))
+    assert runs.column("file_id").to_pylist() == [7, 7, 7, 8]
+    assert runs.column("i").value_lengths().to_pylist() == [RUN_CELLS, RUN_CELLS, 5, 3]
+    assert runs.column("precip").flatten().to_pylist() == (at * 0.5).tolist()
+
+
+def test_writing_short_rows_leaves_the_session_as_it_was(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    assert written_from_short_rows(spark.range(3), "short-rows").count() == 3
+    assert spark.conf.get(key, None) == before
