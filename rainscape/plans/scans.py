@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainscape.functions import headers as H
 from rainscape.functions import names as N
 from rainscape.operators import timeaxis as T
+from rainscape.operators.packed import cells_of, pack_frames
 from rainscape.plans import ingest as I
 from rainscape.sources import tables as S
 
@@ -90,15 +91,8 @@ def scan_pixels(spark: SparkSession, folder: str) -> DataFrame:
     parsed = I.parse_members(S.scan_files(spark, folder))
     scans = I.readable_scans(parsed, on_grid=False).select(
         "file_id", "product", "time", "availability", "radar_names"
-    )
-    cells = S.rain_cells(spark, folder).select(
-        "file_id", "i", "j",
-        F.nanvl(F.col("precip"), F.lit(None).cast("double")).alias("precip"),
-        "mask",
-    )
-    return cells.join(scans, "file_id").select(
-        "file_id", "product", "time", "availability", "radar_names", "i", "j", "precip", "mask"
     ).distinct()
+    return cells_of(pack_frames(scans, S.rain_cells(spark, folder), every_value=True), scans.columns)
 
 
 # ---------------------------------------------------------------------------

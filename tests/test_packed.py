@@ -29,6 +29,17 @@ def test_cells_are_packed_once_per_frame(spark):
     }
 
 
+def test_every_value_of_a_pixel_is_kept_once(spark):
+    nan, none = float("nan"), None
+    cells = [(1, 0, 1, 3.0, 0), (1, 0, 1, 4.0, 0), (1, 0, 1, 3.0, 0), (1, 0, 1, 3.0, 1), (1, 0, 2, nan, 0), (1, 0, 2, none, 0), (1, 0, 2, 5.0, none)]
+    cells = spark.createDataFrame(cells, "file_id long, i int, j int, precip double, mask tinyint").repartition(3)
+    frames = spark.createDataFrame([(1, dt.datetime(2021, 7, 1))], "file_id long, time timestamp_ntz")
+    rows = cells_of(pack_frames(frames, cells, every_value=True), ["file_id"]).collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, [
+        (1, 0, 1, 3.0, 0), (1, 0, 1, 4.0, 0), (1, 0, 1, 3.0, 1), (1, 0, 2, none, 0), (1, 0, 2, 5.0, none),
+    ]))
+
+
 def test_cells_travel_in_short_rows():
     n = 2 * RUN_CELLS + 5
     scan = np.repeat([7, 8], [n, 3])

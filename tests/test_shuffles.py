@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rainscape.plans import objects, patches, rainfall
+from rainscape.plans import objects, patches, rainfall, scans
 
 #: Shuffles that a job's result still needs, none of them of pixels.
 JOBS = {
@@ -24,3 +24,11 @@ def test_pixels_are_not_shuffled_again(spark, sf0001, capsys, job):
     capsys.readouterr()
     found.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") <= JOBS[job]
+
+
+def test_listed_cells_of_scans_are_shuffled_packed(spark, sf0001, capsys):
+    found = scans.scan_pixels(spark, sf0001)
+    capsys.readouterr()
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(" i#" in line for line in shuffles)
