@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from rainscape.operators import packed as packing
 from rainscape.operators.packed import RUN_CELLS, _pack_runs, cells_of, pack_frames
 from rainscape.session import written_from_short_rows
 
@@ -40,6 +41,16 @@ def test_every_value_of_a_pixel_is_kept_once(spark):
     ]))
 
 
+def test_tasks_grow_with_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CELLS_A_TASK", 10)
+    cells = spark.range(300).selectExpr("id % 50 as file_id", "int(id) i", "0 j", "1.5d precip", "tinyint(0) mask")
+    frames = spark.range(50).selectExpr("id as file_id", "timestamp_ntz'2021-07-01 00:00:00' as time")
+    packed = pack_frames(frames, cells)
+    assert packed.rdd.getNumPartitions() == 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r.n for r in packed.selectExpr("size(i) as n").collect()] == [6] * 50
+    assert pack_frames(frames, cells, n_cells=1000).rdd.getNumPartitions() == 100
+
+
 def test_cells_travel_in_short_rows():
     n = 2 * RUN_CELLS + 5
     scan = np.repeat([7, 8], [n, 3])
