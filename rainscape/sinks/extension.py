@@ -60,9 +60,10 @@ def _extend_series(path: str, catalog: DataFrame, new: DataFrame, pixels: DataFr
 
     frames = frames.withColumn("period", month).join(todo, ["product", "period"], "left_semi").drop("period")
     frames = written(frames, "series-frames")
-    scans = frames.where(~F.col("filled")).select(*STEP, "file_id")
-    cells = pixels.join(scans, STEP).select(*STEP, "day", "file_id", "i", "j", "precip", "mask")
-    stores.write_pixel_major(monthly_series(archive_of(frames, cells, catalog)), f"{path}/series")
+    # the few months are joined, not the scans, so cells are shuffled only once they are packed
+    cells = pixels.withColumn("period", month).join(todo, ["product", "period"], "left_semi").select(*STEP, "i", "j", "precip", "mask")
+    archive = archive_of(frames, cells, catalog, STEP, pixels.count())
+    stores.write_pixel_major(monthly_series(archive), f"{path}/series")
 
 
 def extend_archive(fresh: DataFrame, catalog: DataFrame, path: str) -> DataFrame:

@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 
 from rainscape.functions import codec as C
 from rainscape.functions import names as N
+from rainscape.operators.packed import cells_of, packing_tasks
 from rainscape.operators.timeaxis import periods
 from rainscape.plans import ingest as I
 from rainscape.plans.field import open_archive
 from rainscape.plans.rainfall import monthly_series
-from rainscape.session import scratch_path, written
+from rainscape.session import scratch_path, written, written_from_short_rows
 from rainscape.sources import tables as S
 
 FRAME_STORE_COLUMNS = [*I.FRAME_COLUMNS]
@@ -121,8 +122,8 @@ def build_daily_archive(scan_files: DataFrame, rain_cells: DataFrame, path: str)
     ``pixels``, ``quarantine`` and ``frames`` are written below ``path`` by product
     and day.  Frames come last: a product day is done once they are there, so
     a stopped run leaves only days that the next one builds again, and days
-    that are done never change.  Pixels are spread over tasks by time, so a storm
-    day is no task's sole burden.
+    that are done never change.  Pixels are spread over tasks by time while they are
+    still packed, so a storm day is no task's sole burden.
     """
     spark = scan_files.sparkSession
     parsed = written(I.latest_delivery(I.parse_members(scan_files)), "parsed-members")
@@ -131,7 +132,10 @@ def build_daily_archive(scan_files: DataFrame, rain_cells: DataFrame, path: str)
     new = written(frames.join(done, ["product", "day"], "left_anti"), "new-frames")
 
     order = ["product", "day", "time"]
-    pixels = I.build_pixels(new, rain_cells).repartitionByRange(_target_partitions(spark), *order)
+    packed = written_from_short_rows(I.packed_cells(new, rain_cells), "packed-frames")
+    # a row per pixel takes several times the room of a packed cell when it is sorted
+    tasks = packing_tasks(spark, 4 * rain_cells.count()) or _target_partitions(spark)
+    pixels = cells_of(packed.repartitionByRange(tasks, *order), order).select(*I.PIXEL_COLUMNS)
     _write_days(pixels.sortWithinPartitions(*order, "i", "j"), f"{path}/pixels")
     _write_days(_quarantined(parsed).join(done, ["product", "day"], "left_anti").repartition("product", "day"), f"{path}/quarantine")
     write_frames(new, f"{path}/frames")

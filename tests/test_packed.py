@@ -51,6 +51,18 @@ def test_tasks_grow_with_the_cells(spark, monkeypatch):
     assert pack_frames(frames, cells, n_cells=1000).rdd.getNumPartitions() == 100
 
 
+def test_cells_without_a_scan_number_are_packed_by_product_and_time(spark):
+    day = dt.datetime(2021, 7, 1)
+    later = day + dt.timedelta(minutes=5)
+    cells = [("ABC", later, 1, 0, 2.0, 0), ("ABD", day, 0, 0, 3.0, 0), ("ABC", day, 0, 1, 4.0, 0), ("ABC", later, 0, 3, 5.0, 1), ("XYZ", day, 0, 0, 6.0, 0)]
+    cells = spark.createDataFrame(cells, "product string, time timestamp_ntz, i int, j int, precip double, mask tinyint").repartition(3)
+    frames = spark.createDataFrame([("ABC", day, 1), ("ABC", later, 2), ("ABD", day, 3), ("ABD", later, 4)], "product string, time timestamp_ntz, file_id long")
+    packed = pack_frames(frames, cells, keys=["product", "time"])
+    assert {r.file_id: (r.i, r.j, r.precip, r["mask"]) for r in packed.collect()} == {
+        1: ([0], [1], [4.0], [0]), 2: ([0, 1], [3, 0], [5.0, 2.0], [1, 0]), 3: ([0], [0], [3.0], [0]), 4: ([], [], [], []),
+    }
+
+
 def test_cells_travel_in_short_rows():
     n = 2 * RUN_CELLS + 5
     scan = np.repeat([7, 8], [n, 3])
