@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import brute
+from rainscape.operators import patches as P
 from rainscape.plans import patches as PP
 
 
@@ -82,3 +84,9 @@ def test_patch_json_is_patch_info_by_position(spark, sf0001):
             assert len(doc[name]) == len(rows)
             for pos, row in enumerate(rows):
                 assert _close(doc[name][str(pos)], row[col]), (key, name, pos)
+
+
+def test_frames_without_any_patch_have_no_statistics():
+    none = np.zeros((0, 8, 8))
+    assert all(len(x) == 0 for x in P.window_stats(none).values())
+    assert all(len(x) == 0 for x in P.value_counts(none))
